@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyloom.functions.chunks import (
-    _double_array,
     _int_array,
     chunk_columns,
+    chunks_in_stripe,
     column_in_sub_stripe,
+    max_sub_chunks,
+    overlap_alpha_column,
     reduce_ra,
+    sub_chunks_in_sub_stripe,
     sub_stripe,
 )
 from skyloom.functions.htm import cell_vertices, to_ra_decl
@@ -95,28 +98,21 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     total = layout.total_sub_stripes
     h = layout.sub_stripe_height
     U = layout.num_sub_stripes
-    # Longitude half-margin per sub-stripe; -1 means the grown box covers all longitudes.
-    alphas = []
-    for phi in layout.sub_stripe_far_edge:
-        if phi + rho >= 90.0:
-            alphas.append(-1.0)
-        else:
-            alphas.append(math.degrees(math.asin(math.sin(math.radians(rho)) / math.cos(math.radians(phi)))))
     base = [c for c in df.columns if c not in ("chunkId", "subChunkId")]
     r = reduce_ra(ra)
     j = sub_stripe(decl, layout)
     s = (j / F.lit(U)).cast("int")
-    n = F.element_at(_int_array(layout.chunks_per_stripe), s + 1)
-    m = F.element_at(_int_array(layout.sub_chunks_per_chunk), j + 1)
+    n = chunks_in_stripe(s, layout)
+    m = sub_chunks_in_sub_stripe(j, layout)
     home_g = column_in_sub_stripe(r, n * m)
     x = df.select(*base, r.alias("_ra"), F.col(decl).alias("_decl"), j.alias("_j"), home_g.alias("_g"))
     x = x.withColumn("_j2", F.explode(F.array(F.col("_j") - 1, F.col("_j"), F.col("_j") + 1)))
     x = x.where((F.col("_j2") >= 0) & (F.col("_j2") < total))
     j2 = F.col("_j2")
     s2 = (j2 / F.lit(U)).cast("int")
-    n2 = F.element_at(_int_array(layout.chunks_per_stripe), s2 + 1)
-    m2 = F.element_at(_int_array(layout.sub_chunks_per_chunk), j2 + 1)
-    alpha = F.element_at(_double_array(alphas), j2 + 1)
+    n2 = chunks_in_stripe(s2, layout)
+    m2 = sub_chunks_in_sub_stripe(j2, layout)
+    alpha = overlap_alpha_column(j2, rho, layout)
     lat_lo = F.lit(-90.0) + j2.cast("double") * F.lit(h)
     lat_hi = F.lit(-90.0) + (j2 + 1).cast("double") * F.lit(h)
     x = x.withColumns({"_n2": n2, "_m2": m2, "_alpha": alpha, "_lat_lo": lat_lo, "_lat_hi": lat_hi})
@@ -136,7 +132,7 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     not_home = (F.col("_j2") != F.col("_j")) | (g2 != F.col("_g"))
     x = x.where(inside_lon & not_home)
     chunk = F.lit(2 * layout.num_stripes) * s2 + (g2 / F.col("_m2")).cast("int")
-    sub = (F.col("_j2") % F.lit(U)) * F.lit(layout.max_sub_chunks) + g2 % F.col("_m2")
+    sub = (F.col("_j2") % F.lit(U)) * F.lit(max_sub_chunks(layout)) + g2 % F.col("_m2")
     return x.select(*base, chunk.cast("int").alias("chunkId"), sub.cast("int").alias("subChunkId"))
 
 

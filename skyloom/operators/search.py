@@ -23,9 +23,14 @@ from skyloom.operators.chunking import overlap_rows
 from skyloom.operators.joins import director_join, hot_keys
 
 
-def search_grid(radius: float, max_stripes: int = 30000) -> Layout:
-    """A layout whose cells are at least `radius` on a side (capped for id range)."""
-    stripes = max_stripes if radius <= 0 else max(2, min(max_stripes, int(math.floor(180.0 / radius))))
+def search_grid(radius: float, cells_per_radius: float = 3.0, max_stripes: int = 3600) -> Layout:
+    """A layout whose cells are about `cells_per_radius` radii on a side.
+
+    Cells a few radii wide keep the margin copies few (a row is copied only when it lies
+    within the radius of a cell edge) while each cell still holds only nearby rows.
+    """
+    side = radius * cells_per_radius
+    stripes = max_stripes if side <= 0 else max(2, min(max_stripes, int(math.floor(180.0 / side))))
     return Layout(num_stripes=stripes, num_sub_stripes=1, overlap=max(radius, 1e-9))
 
 

@@ -59,33 +59,39 @@ def judge_lines(
     """Adds `_fields` (the split line), `reason` and `field` (1-based) to every line.
 
     `reason` is null for a good line; otherwise 'blank', 'field_count', 'bad_value' or
-    'null_required' (a non-nullable column holding the null token).
+    'null_required' (a non-nullable column holding the null token).  Each field is
+    validated once, into an array of flags, and the first offending position is read
+    from that array.
     """
     null_token = DIALECT_NULL[dialect]
     width = len(schema.fields)
-    body = _strip_cr(F.col(line_col))
-    df = lines.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), "\t", -1))
-    raw = [F.col("_fields")[i] for i in range(width)]
-    bad_value = F.coalesce(*[
-        F.when(~_field_ok(raw[i], f.dataType, null_token), F.lit(i + 1)) for i, f in enumerate(schema.fields)
-    ])
-    required = [i for i, f in enumerate(schema.fields) if not f.nullable]
-    null_required = F.coalesce(*[F.when(raw[i] == F.lit(null_token), F.lit(i + 1)) for i in required]) \
-        if required else F.lit(None).cast("int")
+    # Each derived array is produced by a one-row explode (a Generate node): predicates on
+    # it cannot be pushed below it, so the line is split, and each field validated, once.
+    split = F.split(_strip_cr(F.col(line_col)), "\t", -1)
+    df = lines.select(*lines.columns, F.explode(F.array(split)).alias("_fields"))
     right_width = F.size("_fields") == width
+    blank = (F.size("_fields") == 1) & (F.col("_fields")[0] == "")
+    oks = F.array(*[_field_ok(F.col("_fields")[i], f.dataType, null_token) for i, f in enumerate(schema.fields)])
+    required = [i for i, f in enumerate(schema.fields) if not f.nullable]
+    nulls = F.array(*[F.col("_fields")[i] == F.lit(null_token) for i in required]) if required \
+        else F.array().cast("array<boolean>")
+    checks = F.struct(F.when(right_width, oks).alias("ok"), F.when(right_width, nulls).alias("nulls"))
+    df = df.select(*df.columns, F.explode(F.array(checks)).alias("_chk"))
+    bad_value = F.array_position("_chk.ok", False).cast("int")
+    pos = F.array_position("_chk.nulls", True).cast("int")
+    null_required = F.when(pos > 0, F.element_at(F.array(*[F.lit(i + 1) for i in required] or [F.lit(0)]), pos))
     reason = (
-        F.when(F.col("_body") == "", F.lit("blank"))
+        F.when(blank, F.lit("blank"))
         .when(~right_width, F.lit("field_count"))
-        .when(bad_value.isNotNull(), F.lit("bad_value"))
+        .when(bad_value > 0, F.lit("bad_value"))
         .when(null_required.isNotNull(), F.lit("null_required"))
     )
     field = (
-        F.when(F.col("_body") == "", F.lit(None))
-        .when(~right_width, F.lit(None))
-        .when(bad_value.isNotNull(), bad_value)
+        F.when(blank | ~right_width, F.lit(None))
+        .when(bad_value > 0, bad_value)
         .otherwise(null_required)
     ).cast("int")
-    return df.withColumn("reason", reason).withColumn("field", field)
+    return df.withColumn("reason", reason).withColumn("field", field).drop("_chk")
 
 
 def parse_lines(
