@@ -159,19 +159,33 @@ def chunk_batches(chunks: DataFrame, n: int = 24, col: str = "chunkId") -> DataF
 # ------------------------------------------------------------------ cell geometry on chunks
 
 def _descendant_centres(pdf_iter, level: int, depth: int):
-    """mapInPandas body: level-`level` cells -> the centres of their 4^depth descendants."""
-    fan = 4 ** depth
+    """mapInPandas body: cells -> the centres of their 4^depth descendants.
+
+    The parent's vertices are found once; descendants are then subdivided depth times
+    in bulk, so the cost is one level-`level` walk per cell plus 4 + 16 + ... per level.
+    """
+    from skyloom.functions.htm import _children
+
     for pdf in pdf_iter:
         cells = pdf["htmId8"].to_numpy(dtype=np.int64)
         if len(cells) == 0:
-            yield pd.DataFrame({"htmId8": [], "ra": [], "decl": []})
+            yield pd.DataFrame({"htmId8": np.zeros(0, np.int64), "ra": np.zeros(0), "decl": np.zeros(0)})
             continue
-        kids = (cells[:, None] * fan + np.arange(fan)[None, :]).reshape(-1)
-        verts = cell_vertices(kids, level + depth)
-        centre = verts.sum(axis=1)
+        tri = cell_vertices(cells, level)
+        v0, v1, v2 = tri[:, 0, :], tri[:, 1, :], tri[:, 2, :]
+        owner = cells
+        for _ in range(depth):
+            w0, w1, w2 = _children(v0, v1, v2)
+            # Children 0..3 of every triangle, kept together per parent.
+            n0 = np.stack([v0, v1, v2, w0], axis=1).reshape(-1, 3)
+            n1 = np.stack([w2, w0, w1, w1], axis=1).reshape(-1, 3)
+            n2 = np.stack([w1, w2, w0, w2], axis=1).reshape(-1, 3)
+            v0, v1, v2 = n0, n1, n2
+            owner = np.repeat(owner, 4)
+        centre = v0 + v1 + v2
         centre /= np.linalg.norm(centre, axis=1, keepdims=True)
         ra, decl = to_ra_decl(centre)
-        yield pd.DataFrame({"htmId8": np.repeat(cells, fan), "ra": ra, "decl": decl})
+        yield pd.DataFrame({"htmId8": owner, "ra": ra, "decl": decl})
 
 
 def descendant_centres(cells: DataFrame, level: int = 8, depth: int = 3) -> DataFrame:
@@ -210,13 +224,15 @@ def all_cells(spark: SparkSession, level: int = 8) -> DataFrame:
 
 
 def cells_meeting_chunks(spark: SparkSession, chunks: DataFrame, layout: Layout = DEFAULT_LAYOUT,
-                         margin: float = 0.0, level: int = 8) -> DataFrame:
-    """Level-8 cells whose bounding circle, grown by `margin`, may meet one of `chunks`.
+                         margin: float = 0.0, level: int = 8, circles: DataFrame | None = None,
+                         pairs: bool = False) -> DataFrame:
+    """Level-8 cells whose bounding circle, grown by `margin`, may meet one of `chunks`
+    (with `pairs`, the (htmId8, chunkId) candidate pairs).
 
     Conservative: a cell is listed if its circle reaches any candidate chunk box of the
     stripes it spans; callers filter rows exactly later.
     """
-    circ = cell_circles(all_cells(spark, level), level)
+    circ = circles if circles is not None else cell_circles(all_cells(spark, level), level)
     H = layout.stripe_height
     R = F.col("radius") + F.lit(margin)
     s_lo = F.greatest(F.floor((F.col("decl") - R + 90.0) / F.lit(H)), F.lit(0)).cast("int")
@@ -237,7 +253,8 @@ def cells_meeting_chunks(spark: SparkSession, chunks: DataFrame, layout: Layout
     cand = x.select("htmId8", (F.lit(2 * layout.num_stripes) * F.col("stripe") + F.col("k")).cast("int").alias("chunkId"))
     wanted = chunks.select(F.col("chunkId").cast("int")).distinct()
     # The chunk list is bounded by the layout (at most 2*S^2 ids), so it is broadcast.
-    return cand.join(F.broadcast(wanted), "chunkId", "left_semi").select("htmId8").distinct()
+    hits = cand.join(F.broadcast(wanted), "chunkId", "left_semi")
+    return hits.distinct() if pairs else hits.select("htmId8").distinct()
 
 
 def source_cell_map(spark: SparkSession, occupied: DataFrame, targets: DataFrame) -> DataFrame:
