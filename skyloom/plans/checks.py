@@ -57,3 +57,46 @@ def child_chunk_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 # Region replicated by the placement check: a band along the equator across ra = 0.
 _CHECK_BOX = (350.0, 10.0, -3.0, 3.0)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the upstream tables registered as views, what the job of the
+# same name returns; tests compare the job with it.
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'deep_source' AS table_name, coalesce(CAST(deepSourceId AS VARCHAR), 'NULL') AS key, count(*) AS rows
+FROM deep_source GROUP BY deepSourceId HAVING count(*) > 1 OR deepSourceId IS NULL
+UNION ALL
+SELECT 'run_forced_source', coalesce(CAST(id AS VARCHAR), 'NULL'), count(*)
+FROM run_forced_source GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL
+SELECT 'deep_forced_source',
+       coalesce(CAST(deepSourceId AS VARCHAR), 'NULL') || ',' || coalesce(CAST(scienceCcdExposureId AS VARCHAR), 'NULL'),
+       count(*)
+FROM deep_forced_source GROUP BY deepSourceId, scienceCcdExposureId
+HAVING count(*) > 1 OR deepSourceId IS NULL OR scienceCcdExposureId IS NULL
+"""
+
+ORPHAN_MEASUREMENTS_SQL = """
+SELECT DISTINCT 'run_forced_source' AS table_name, id AS measurement_id, objectId AS object_id
+FROM run_forced_source WHERE objectId NOT IN (SELECT deepSourceId FROM deep_source)
+UNION ALL
+SELECT DISTINCT 'deep_forced_source', deepForcedSourceId, deepSourceId
+FROM deep_forced_source WHERE deepSourceId NOT IN (SELECT deepSourceId FROM deep_source)
+"""
+
+EXPOSURES_WITHOUT_ZERO_POINT_SQL = """
+WITH m AS (SELECT exposure_id, count(DISTINCT id) AS measurements FROM run_forced_source GROUP BY 1)
+SELECT m.exposure_id, CASE WHEN e.scienceCcdExposureId IS NULL THEN 'missing' ELSE 'nonpositive' END AS reason,
+       m.measurements
+FROM m LEFT JOIN ccd_exposure e ON m.exposure_id = e.scienceCcdExposureId
+WHERE e.scienceCcdExposureId IS NULL OR e.fluxMag0 <= 0
+"""
+
+BUSIEST_OBJECTS_SQL = """
+WITH r AS (SELECT DISTINCT id, objectId FROM run_forced_source),
+c AS (SELECT objectId, count(*) AS measurements FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY measurements DESC, objectId) AS INTEGER) AS rank, objectId, measurements,
+       measurements / (SELECT count(*) FROM r) AS share
+FROM c ORDER BY measurements DESC, objectId LIMIT 10
+"""

@@ -162,3 +162,23 @@ def chunk_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     rows = table(spark, root, "deep_source").dropDuplicates(["deepSourceId"]) \
         .where(F.col("ra").isNotNull() & F.col("decl").isNotNull())
     return _fingerprints(ch.assign_chunks(rows).select(*names(DEEP_SOURCE), "chunkId", "subChunkId"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the upstream tables registered as views, what the job of the
+# same name returns; tests compare the job with it.
+
+CONE_SEARCH_SQL = """
+WITH p AS (SELECT DISTINCT deepSourceId, ra, decl FROM deep_source),
+d AS (SELECT deepSourceId, ra, decl,
+             degrees(2 * asin(least(1, sqrt(pow(sin(radians(decl - 0.0) / 2), 2)
+               + cos(radians(decl)) * cos(radians(0.0)) * pow(sin(radians(ra - 0.0) / 2), 2))))) AS distance
+      FROM p)
+SELECT * FROM d WHERE distance <= 1.0
+"""
+
+UNION_BATCHES_SQL = """
+SELECT deepForcedSourceId, deepSourceId, scienceCcdExposureId, psfFlux, psfFluxSigma, flagBadMeasCentroid,
+       flagPixEdge, flagPixInterpAny, flagPixInterpCen, flagPixSaturAny, flagPixSaturCen, flagBadPsfFlux, filterId
+FROM deep_forced_source
+"""

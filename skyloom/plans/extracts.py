@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skyloom.operators import extract as ex
 from skyloom.operators.chunking import assign_chunks
 from skyloom.plans.common import store, stored_selection, table
-from skyloom.schemas import OBJECT_EXTRACT, SOURCE, SOURCE_EXTRACT, FORCED_SOURCE_EXTRACT, names
+from skyloom.plans.selection import _MAG, SELECTED_SQL, _flux, _sigma
+from skyloom.schemas import DEEP_SOURCE as _DEEP_SOURCE
+from skyloom.schemas import FORCED_SOURCE_EXTRACT, OBJECT_EXTRACT, SOURCE, SOURCE_EXTRACT, names
 from skyloom.session import new_location
 from skyloom.sources import tsv
 
@@ -126,3 +128,90 @@ def tsv_export(spark: SparkSession, root: str, dialect: str = "dump") -> DataFra
 
 def tsv_dialect_convert(spark: SparkSession, root: str) -> DataFrame:
     return tsv.convert_dialect(table(spark, root, "object_dump_lines"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the upstream tables registered as views, what the job of the
+# same name returns; tests compare the job with it.
+
+_CALIBRATED = {f"{m}{s}" for m in ("psfFlux", "apFlux", "modelFlux", "instFlux") for s in ("", "Sigma")}
+_BLOCK_RAW = [c for c in names(OBJECT_EXTRACT)[6:] if c not in _CALIBRATED]
+
+DUMP_OBJECT_EXTRACT_SQL = (
+    "SELECT DISTINCT o.deepSourceId, o.ra, o.decl, o.raVar, o.declVar, o.radeclCov, "
+    + ", ".join(
+        f"{_flux(f'o.{m}Flux', 'c.fluxMag0')} AS {m}Flux, "
+        f"{_sigma(f'o.{m}Flux', f'o.{m}FluxSigma', 'c.fluxMag0', 'c.fluxMag0Sigma')} AS {m}FluxSigma"
+        for m in ("psf", "ap", "model", "inst")
+    )
+    + ", " + ", ".join(f"o.{c}" for c in _BLOCK_RAW)
+    + " FROM deep_source o JOIN deep_coadd c ON o.deepCoaddId = c.deepCoaddId"
+    + f" WHERE o.deepSourceId IN (SELECT deepSourceId FROM ({SELECTED_SQL}))"
+)
+
+DUMP_SOURCE_EXTRACT_SQL = f"""
+WITH sel AS ({SELECTED_SQL})
+SELECT DISTINCT s.ra, s.decl, f.id, f.objectId, f.exposure_id, f.exposure_filter_id, f.coord_ra, f.coord_decl,
+       f.flux_psf, f.flux_psf_err
+FROM run_forced_source f
+JOIN ccd_exposure e ON f.exposure_id = e.scienceCcdExposureId
+JOIN sel s ON f.objectId = s.deepSourceId
+WHERE f.exposure_filter_id = 2 AND {_MAG.format(f='f.flux_psf', z='CAST(e.fluxMag0 AS DOUBLE)')} <= 22.5
+"""
+
+DUMP_FORCED_SOURCE_EXTRACT_SQL = f"""
+WITH sel AS ({SELECTED_SQL})
+SELECT DISTINCT f.deepForcedSourceId, s.ra, s.decl, f.deepSourceId, f.scienceCcdExposureId,
+       CASE WHEN isnan(f.psfFlux) THEN NULL ELSE f.psfFlux END AS psfFlux,
+       CASE WHEN isnan(f.psfFluxSigma) THEN NULL ELSE f.psfFluxSigma END AS psfFluxSigma,
+       f.flagBadMeasCentroid, f.flagPixEdge, f.flagPixInterpAny, f.flagPixInterpCen, f.flagPixSaturAny,
+       f.flagPixSaturCen, f.flagBadPsfFlux
+FROM deep_forced_source f JOIN sel s ON f.deepSourceId = s.deepSourceId
+WHERE f.filterId = 2
+"""
+
+DERIVE_SOURCE_BY_FLUX_SQL = """
+SELECT DISTINCT id, objectId, exposure_id, exposure_filter_id, coord_ra, coord_decl, flux_psf, flux_psf_err
+FROM run_forced_source WHERE NOT isnan(flux_psf) AND flux_psf > 200000
+"""
+
+DERIVE_NARROW_FORCED_SOURCE_SQL = """
+SELECT DISTINCT id, parent, coord_htmId20,
+       CAST(CASE WHEN isnan(flux_psf) THEN NULL ELSE flux_psf END AS FLOAT) AS flux_psf,
+       CAST(CASE WHEN isnan(flux_psf_err) THEN NULL ELSE flux_psf_err END AS FLOAT) AS flux_psf_err,
+       CAST(flux_psf_flags AS TINYINT) AS flux_psf_flags
+FROM run_forced_source
+"""
+
+DERIVE_OBJECT_VARIANT_SQL = """
+SELECT DISTINCT deepSourceId, parentDeepSourceId, filterId, htmId20, ra, decl, psfFlux, psfFluxSigma,
+       psfFlux AS u_psfFlux, psfFlux AS g_psfFlux, psfFlux AS r_psfFlux, psfFlux AS i_psfFlux,
+       psfFlux AS z_psfFlux, psfFlux AS y_psfFlux
+FROM deep_source
+"""
+
+
+def _nan_null(schema) -> str:
+    from pyspark.sql.types import DoubleType, FloatType
+
+    return ", ".join(
+        f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+        if isinstance(f.dataType, (DoubleType, FloatType)) else f.name
+        for f in schema.fields
+    )
+
+
+READ_UPSTREAM_TABLE_SQL = f"SELECT {_nan_null(_DEEP_SOURCE)} FROM deep_source"
+
+_REQUIRED = [f.name for f in SOURCE.fields if not f.nullable or f.dataType.typeName() == "boolean"]
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT id, objectId, exposure_id, exposure_filter_id,
+       CASE WHEN isnan(coord_ra) THEN NULL ELSE coord_ra END AS coord_ra,
+       CASE WHEN isnan(coord_decl) THEN NULL ELSE coord_decl END AS coord_decl,
+       CASE WHEN isnan(flux_psf) THEN NULL ELSE flux_psf END AS flux_psf,
+       CASE WHEN isnan(flux_psf_psffactor) THEN NULL ELSE flux_psf_psffactor END AS flux_psf_psffactor,
+       CASE WHEN isnan(exposure_time) THEN NULL ELSE exposure_time END AS exposure_time,
+       flags_badcentroid
+FROM run_forced_source WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _REQUIRED)}
+"""

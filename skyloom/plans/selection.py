@@ -11,6 +11,7 @@ from skyloom.operators import footprint as fp
 from skyloom.operators.chunking import assign_chunks
 from skyloom.plans.common import store, stored_selection, table
 from skyloom.functions.htm import htm_id20
+from skyloom.functions.photometry import AB_ZERO_FLUX
 
 
 def htm_index_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -175,3 +176,160 @@ def cell_chunks(spark: SparkSession, root: str) -> DataFrame:
     objects = table(spark, root, "deep_source").select("deepSourceId", "ra", "decl") \
         .where(F.col("ra").isNotNull() & F.col("decl").isNotNull()).dropDuplicates(["deepSourceId"])
     return assign_chunks(objects)
+
+
+def materialize_zero_points(spark: SparkSession, root: str, mode: str = "create", name: str | None = None) -> DataFrame:
+    """Stores the zero-point table under a catalog name ('create', 'insert' or 'replace')."""
+    from skyloom.session import new_location
+    from skyloom.sources.store import materialize
+
+    name = name or f"zero_points_{spark.sparkContext.applicationId.replace('-', '_')}".lower()
+    if mode == "create" and spark.catalog.tableExists(name):
+        name = f"{name}_{abs(hash(new_location(spark, 'n'))) % 10**6}"
+    return materialize(ex.zero_points(table(spark, root, "ccd_exposure")), name, mode,
+                       path=new_location(spark, "zero_points_table"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the upstream tables registered as views, what the job of the
+# same name returns; tests compare the job with it.
+
+_MAG = ("CASE WHEN {f} > 0 AND isfinite({f}) AND {z} > 0 AND isfinite({z}) "
+        "THEN -2.5 * log10({f} / {z}) END")
+
+_OBJECT_MAGS = f"""
+objs AS (SELECT DISTINCT deepSourceId, deepCoaddId, psfFlux FROM deep_source),
+mags AS (SELECT o.deepSourceId, {_MAG.format(f='o.psfFlux', z='c.fluxMag0')} AS mag
+         FROM objs o JOIN deep_coadd c ON o.deepCoaddId = c.deepCoaddId)"""
+
+MAG_HISTOGRAM_SQL = f"""
+WITH {_OBJECT_MAGS}
+SELECT round_even(mag * 10, 0) / 10 AS mag, count(*) AS num_sources FROM mags GROUP BY 1
+"""
+
+CUMULATIVE_COUNTS_SQL = f"""
+WITH {_OBJECT_MAGS},
+hist AS (SELECT round_even(mag * 10, 0) / 10 AS mag, count(*) AS n FROM mags GROUP BY 1)
+SELECT mag, CAST(sum(n) OVER (ORDER BY mag ROWS UNBOUNDED PRECEDING) AS BIGINT) AS num_sources
+FROM hist WHERE mag IS NOT NULL
+"""
+
+CHOOSE_MAGNITUDE_CUT_SQL = f"""
+WITH {_OBJECT_MAGS},
+hist AS (SELECT round_even(mag * 10, 0) / 10 AS mag, count(*) AS n FROM mags GROUP BY 1),
+cum AS (SELECT mag, CAST(sum(n) OVER (ORDER BY mag) AS BIGINT) AS num_sources FROM hist WHERE mag IS NOT NULL)
+SELECT mag, num_sources FROM cum WHERE num_sources < 3200000 ORDER BY num_sources DESC LIMIT 1
+"""
+
+OCCUPIED_CELLS_SQL = "SELECT DISTINCT htmId20 >> 18 AS htmId FROM deep_source"
+
+COVERED_CELLS_SQL = """
+SELECT CAST(cell AS INTEGER) AS htmId8
+FROM (SELECT htmId >> 6 AS cell, count(*) AS n FROM (SELECT DISTINCT htmId20 >> 18 AS htmId FROM deep_source) GROUP BY 1)
+WHERE n = 64
+"""
+
+CELL_COUNTS_SQL = """
+SELECT htmId20 >> 24 AS htmId8, count(DISTINCT deepSourceId) AS objects FROM deep_source GROUP BY 1
+"""
+
+CELL_ANCESTORS_SQL = """
+SELECT DISTINCT deepSourceId, htmId20 >> 18 AS htmId11, htmId20 >> 24 AS htmId8,
+       (htmId20 >> 24) * 16777216 AS lo20, ((htmId20 >> 24) + 1) * 16777216 AS hi20
+FROM deep_source
+"""
+
+COVERED_SUBQUERY = """
+SELECT cell FROM (SELECT htmId >> 6 AS cell, count(*) AS n
+                  FROM (SELECT DISTINCT htmId20 >> 18 AS htmId FROM deep_source) GROUP BY 1) WHERE n = 64
+"""
+
+SELECTED_SQL = f"""
+SELECT DISTINCT deepSourceId, ra, decl FROM deep_source
+WHERE ra IS NOT NULL AND decl IS NOT NULL AND (htmId20 >> 24) IN ({COVERED_SUBQUERY})
+"""
+SELECT_FOOTPRINT_OBJECTS_SQL = SELECTED_SQL
+
+BUILD_ZERO_POINTS_SQL = """
+SELECT scienceCcdExposureId, CAST(fluxMag0 AS FLOAT) AS fluxMag0, CAST(fluxMag0Sigma AS FLOAT) AS fluxMag0Sigma
+FROM ccd_exposure ORDER BY scienceCcdExposureId
+"""
+MATERIALIZE_TABLE_SQL = BUILD_ZERO_POINTS_SQL
+
+SAMPLING_BUDGET_SQL = """
+WITH a AS (SELECT count(DISTINCT deepSourceId) AS objects FROM deep_source),
+     b AS (SELECT count(DISTINCT deepForcedSourceId) AS measurements FROM deep_forced_source WHERE filterId = 2)
+SELECT objects, measurements, measurements / objects AS per_object,
+       19.44e0 / (measurements / objects) AS fraction, 19.44e0 / (measurements / objects) * objects AS budget
+FROM a, b
+"""
+
+_K = repr(AB_ZERO_FLUX)
+
+
+def _flux(dn: str, zp: str) -> str:
+    return f"CASE WHEN isfinite({dn}) AND isfinite({zp}) AND {zp} > 0 THEN {_K} * {dn} / {zp} END"
+
+
+def _sigma(dn: str, ds: str, zp: str, zs: str) -> str:
+    return (f"CASE WHEN isfinite({dn}) AND isfinite({ds}) AND isfinite({zp}) AND isfinite({zs}) AND {zp} > 0 "
+            f"THEN {_K} * sqrt({ds} * {ds} + ({dn} * {zs} / {zp}) * ({dn} * {zs} / {zp})) / {zp} END")
+
+
+CALIBRATE_OBJECT_FLUXES_SQL = "SELECT DISTINCT o.deepSourceId, " + ", ".join(
+    f"{_flux(f'o.{m}Flux', 'c.fluxMag0')} AS {m}Flux, "
+    f"{_sigma(f'o.{m}Flux', f'o.{m}FluxSigma', 'c.fluxMag0', 'c.fluxMag0Sigma')} AS {m}FluxSigma"
+    for m in ("psf", "ap", "model", "inst")
+) + " FROM deep_source o JOIN deep_coadd c ON o.deepCoaddId = c.deepCoaddId"
+
+MEASUREMENT_MAGNITUDES_SQL = f"""
+WITH m AS (SELECT DISTINCT f.id, f.exposure_filter_id,
+                  {_MAG.format(f='f.flux_psf', z='CAST(e.fluxMag0 AS DOUBLE)')} AS mag
+           FROM run_forced_source f JOIN ccd_exposure e ON f.exposure_id = e.scienceCcdExposureId)
+SELECT id, exposure_filter_id, mag, round_even(mag * 10, 0) / 10 AS mag_bucket FROM m
+"""
+
+BAND_FILTER_SQL = "SELECT * FROM deep_forced_source WHERE filterId = 2"
+
+MAGNITUDE_CUT_SQL = f"""
+SELECT DISTINCT id, objectId, exposure_filter_id, mag FROM (
+  SELECT f.id, f.objectId, f.exposure_filter_id,
+         {_MAG.format(f='f.flux_psf', z='CAST(e.fluxMag0 AS DOUBLE)')} AS mag
+  FROM run_forced_source f JOIN ccd_exposure e ON f.exposure_id = e.scienceCcdExposureId)
+WHERE mag <= 22.5
+"""
+
+ATTACH_EXPOSURE_ZERO_POINT_SQL = """
+SELECT DISTINCT f.id, f.exposure_id, f.flux_psf, e.fluxMag0, e.fluxMag0Sigma
+FROM run_forced_source f JOIN ccd_exposure e ON f.exposure_id = e.scienceCcdExposureId
+"""
+
+ATTACH_OBJECT_POSITION_SQL = """
+SELECT f.deepForcedSourceId, f.deepSourceId, f.filterId, o.ra, o.decl
+FROM (SELECT DISTINCT deepForcedSourceId, deepSourceId, filterId FROM deep_forced_source) f
+JOIN (SELECT DISTINCT deepSourceId, ra, decl FROM deep_source) o ON f.deepSourceId = o.deepSourceId
+"""
+
+COMPARE_MAG_DISTRIBUTIONS_SQL = f"""
+WITH {_OBJECT_MAGS},
+oh AS (SELECT round_even(mag * 10, 0) / 10 AS mag, count(*) AS n FROM mags GROUP BY 1),
+fm AS (SELECT {_MAG.format(f='CAST(f.psfFlux AS DOUBLE)', z='CAST(e.fluxMag0 AS DOUBLE)')} AS mag
+       FROM (SELECT DISTINCT deepForcedSourceId, scienceCcdExposureId, psfFlux FROM deep_forced_source
+             WHERE filterId = 2) f
+       JOIN ccd_exposure e ON f.scienceCcdExposureId = e.scienceCcdExposureId),
+mh AS (SELECT round_even(mag * 10, 0) / 10 AS mag, count(*) AS n FROM fm GROUP BY 1),
+j AS (SELECT coalesce(oh.mag, mh.mag) AS mag, coalesce(oh.n, 0) AS objects, coalesce(mh.n, 0) AS measurements
+      FROM oh FULL OUTER JOIN mh ON oh.mag IS NOT DISTINCT FROM mh.mag)
+SELECT mag, objects, measurements, objects / sum(objects) OVER () AS object_share,
+       measurements / sum(measurements) OVER () AS measurement_share FROM j
+"""
+
+SOURCE_YIELD_BY_CUT_SQL = f"""
+WITH sel AS ({SELECTED_SQL}),
+m AS (SELECT DISTINCT f.id, {_MAG.format(f='f.flux_psf', z='CAST(e.fluxMag0 AS DOUBLE)')} AS mag
+      FROM run_forced_source f JOIN ccd_exposure e ON f.exposure_id = e.scienceCcdExposureId
+      WHERE f.exposure_filter_id = 2 AND f.objectId IN (SELECT deepSourceId FROM sel)),
+b AS (SELECT DISTINCT round_even(mag * 10, 0) / 10 AS mag FROM m WHERE mag IS NOT NULL)
+SELECT b.mag, count(m.id) AS rows, count(m.id) / (SELECT count(*) FROM sel) AS per_object
+FROM b LEFT JOIN m ON m.mag <= b.mag GROUP BY b.mag
+"""

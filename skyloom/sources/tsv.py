@@ -94,20 +94,29 @@ def judge_lines(
     return df.withColumn("reason", reason).withColumn("field", field).drop("_chk")
 
 
-def parse_lines(
-    lines: DataFrame,
+def typed_rows(
+    judged: DataFrame,
     schema: StructType = OBJECT_EXTRACT,
     dialect: str = "dump",
     keep: tuple[str, ...] = ("file_name", "line_no"),
 ) -> DataFrame:
-    """Typed rows of the good lines, by position; bad and blank lines give no row."""
+    """Typed rows of the good lines of an already judged frame."""
     null_token = DIALECT_NULL[dialect]
-    judged = judge_lines(lines, schema, dialect).where(F.col("reason").isNull())
     cols = [F.col(k) for k in keep] + [
         _field_value(F.col("_fields")[i], f.dataType, null_token).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
-    return judged.select(*cols)
+    return judged.where(F.col("reason").isNull()).select(*cols)
+
+
+def parse_lines(
+    lines: DataFrame,
+    schema: StructType = OBJECT_EXTRACT,
+    dialect: str = "dump",
+    keep: tuple[str, ...] = ("file_name", "line_no"),
+) -> DataFrame:
+    """Typed rows of the good lines, by position; bad and blank lines give no row."""
+    return typed_rows(judge_lines(lines, schema, dialect), schema, dialect, keep)
 
 
 def load_warnings(lines: DataFrame, schema: StructType = OBJECT_EXTRACT, dialect: str = "dump") -> DataFrame:
