@@ -100,8 +100,15 @@ def column_in_sub_stripe(ra: Column, nm: Column) -> Column:
     return F.least(g, nm - 1).cast("int")
 
 
-def chunk_columns(ra: Column | str, decl: Column | str, layout: Layout = DEFAULT_LAYOUT) -> dict[str, Column]:
-    """`chunkId` and `subChunkId` expressions for a position."""
+def chunk_columns(ra: Column | str, decl: Column | str, layout: Layout = DEFAULT_LAYOUT,
+                  known_position: bool = False) -> dict[str, Column]:
+    """`chunkId` and `subChunkId` expressions for a position.
+
+    With `known_position` (positions that cannot be null, such as computed copies) the
+    ids are declared non-null.  That matters for plans that filter or join on the ids:
+    the optimizer then infers no `isnotnull` guard, which it would otherwise push below
+    the projection and evaluate the whole position computation a second time.
+    """
     j = sub_stripe(decl, layout)
     s = (j / F.lit(layout.num_sub_stripes)).cast("int")
     n = chunks_in_stripe(s, layout)
@@ -109,7 +116,10 @@ def chunk_columns(ra: Column | str, decl: Column | str, layout: Layout = DEFAULT
     g = column_in_sub_stripe(reduce_ra(ra), n * m)
     chunk = F.lit(2 * layout.num_stripes) * s + (g / m).cast("int")
     sub = (j % F.lit(layout.num_sub_stripes)) * F.lit(max_sub_chunks(layout)) + g % m
-    return {"chunkId": chunk.cast("int"), "subChunkId": sub.cast("int")}
+    chunk, sub = chunk.cast("int"), sub.cast("int")
+    if known_position:
+        chunk, sub = F.coalesce(chunk, F.lit(-1)), F.coalesce(sub, F.lit(-1))
+    return {"chunkId": chunk, "subChunkId": sub}
 
 
 def max_sub_chunks(layout: Layout) -> int:

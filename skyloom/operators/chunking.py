@@ -295,7 +295,7 @@ def estimate_chunks(cell_counts: DataFrame, chunks: DataFrame, layout: Layout =
     per_cell = mapping.join(F.broadcast(counts), "source").select(F.col("target").alias("htmId8"), "objects")
     fan = 4 ** depth
     centres = descendant_centres(targets, 8, depth)
-    placed = assign_chunks(centres, layout).select("htmId8", "chunkId")
+    placed = centres.withColumns(chunk_columns("ra", "decl", layout, known_position=True)).select("htmId8", "chunkId")
     weights = placed.groupBy("htmId8", "chunkId").agg((F.count(F.lit(1)) / F.lit(float(fan))).alias("w"))
     listed = chunks.select(F.col("chunkId").cast("int")).distinct()
     est = (

@@ -125,3 +125,23 @@ def object_measurement_join(objects: DataFrame, children: DataFrame, fk: str = "
     obj = objects.select(F.col("deepSourceId").alias("_obj"), "chunkId", "subChunkId")
     kids = children if child_cols is None else children.select(*child_cols)
     return director_join(kids, obj, fk, "_obj", "inner", **kw)
+
+
+def neighbor_join_stored(objects: DataFrame, overlap: DataFrame, radius: float,
+                         overlap_radius: float = DEFAULT_LAYOUT.overlap, key: str = "deepSourceId") -> DataFrame:
+    """Neighbour pairs over a stored chunked catalog: each sub-chunk's objects joined with the
+    objects and margin rows stored for that sub-chunk.
+
+    Both inputs carry (key, ra, decl, chunkId, subChunkId); the margin store holds, per
+    sub-chunk, copies of the objects within the overlap radius of it, so a pair is found
+    once, in the home sub-chunk of its smaller-id member, without reading other chunks.
+    """
+    if radius > overlap_radius:
+        raise ValueError(f"radius {radius} exceeds the overlap radius {overlap_radius}")
+    cols = [key, "ra", "decl", "chunkId", "subChunkId"]
+    left = objects.select(*cols).toDF("left_id", "lra", "ldecl", "chunkId", "subChunkId")
+    right = objects.select(*cols).unionByName(overlap.select(*cols)) \
+        .toDF("right_id", "rra", "rdecl", "chunkId", "subChunkId")
+    pairs = left.join(right, ["chunkId", "subChunkId"]).where(F.col("left_id") < F.col("right_id"))
+    dist = haversine_deg("lra", "ldecl", "rra", "rdecl")
+    return pairs.select("left_id", "right_id", dist.alias("distance")).where(F.col("distance") <= F.lit(radius))

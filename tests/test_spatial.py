@@ -109,3 +109,12 @@ def test_cone_and_box_across_zero(spark):
     assert sorted(r.deepSourceId for r in search.cone_search(df, 0.0, 0.0, 0.2).collect()) == [1, 2]
     assert sorted(r.deepSourceId for r in search.box_search(df, 359.0, 0.5, -1, 1).collect()) == [1, 2]
     assert sorted(r.deepSourceId for r in search.cone_search(df, 0.0, 0.0, 0.0).collect()) == []
+
+
+def test_neighbor_join_over_stored_chunks_and_overlap(spark):
+    pts = _points()
+    df = ch.assign_chunks(spark.createDataFrame(pts, "deepSourceId long, ra double, decl double"))
+    margin = ch.overlap_rows(df)
+    got = {(r.left_id, r.right_id) for r in search.neighbor_join_stored(df, margin, 0.01).collect()}
+    want = {(r.left_id, r.right_id) for r in search.neighbor_pairs(df, 0.01).collect()}
+    assert got == want and len(want) > 10
