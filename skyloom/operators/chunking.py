@@ -105,7 +105,23 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     n = chunks_in_stripe(s, layout)
     m = sub_chunks_in_sub_stripe(j, layout)
     home_g = column_in_sub_stripe(r, n * m)
-    x = df.select(*base, r.alias("_ra"), F.col(decl).alias("_decl"), j.alias("_j"), home_g.alias("_g"))
+    x = df.select(*base, r.alias("_ra"), F.col(decl).alias("_decl"), j.alias("_j"), home_g.alias("_g"),
+                  (n * m).alias("_nm"))
+    # Only rows within the margin of their own sub-chunk's edges can fall in another grown
+    # box; interior rows (most of them) are dropped before any candidate is generated.
+    home_lo = F.lit(-90.0) + F.col("_j").cast("double") * F.lit(h)
+    home_w = F.lit(360.0) / F.col("_nm").cast("double")
+    off = F.col("_ra") - F.col("_g").cast("double") * home_w
+    alpha_home = overlap_alpha_column(F.col("_j"), rho, layout)
+    slack = 1e-9
+    near_edge = (
+        (F.col("_decl") - home_lo <= F.lit(rho + slack))
+        | (home_lo + F.lit(h) - F.col("_decl") <= F.lit(rho + slack))
+        | (alpha_home < 0)
+        | (off <= alpha_home + F.lit(slack))
+        | (home_w - off <= alpha_home + F.lit(slack))
+    )
+    x = x.where(near_edge)
     x = x.withColumn("_j2", F.explode(F.array(F.col("_j") - 1, F.col("_j"), F.col("_j") + 1)))
     x = x.where((F.col("_j2") >= 0) & (F.col("_j2") < total))
     j2 = F.col("_j2")
