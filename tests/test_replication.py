@@ -86,3 +86,14 @@ def test_fingerprints_ignore_order_and_see_nulls(spark):
     assert fa == sorted(map(tuple, chunk_fingerprints(b).collect()))
     c = spark.createDataFrame([(1, 0, 0), (2, 5, 0), (3, 0, 1)], "id long, v int, chunkId int")
     assert fa != sorted(map(tuple, chunk_fingerprints(c).collect()))
+
+
+def test_rank_within_splits_crowded_groups(spark):
+    from pyspark.sql import Window
+
+    rows = [(i, 1 if i % 3 else 2 + i % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, cell long")
+    got = dup.rank_within(df, "cell", "id", partitions=16)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("id")) - 1)
+    assert sorted(map(tuple, got.select("id", "cell", "rank").collect())) == \
+        sorted(map(tuple, want.select("id", "cell", "rank").collect()))
