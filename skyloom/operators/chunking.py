@@ -172,6 +172,23 @@ def chunk_batches(chunks: DataFrame, n: int = 24, col: str = "chunkId") -> DataF
     )
 
 
+def contiguous_batches(chunks: DataFrame, n: int = 8, col: str = "chunkId") -> DataFrame:
+    """Splits sorted chunk ids into n contiguous runs (batches 1..n).
+
+    Batches that run one after another on the whole cluster gain nothing from dealing
+    neighbouring chunks to different batches; contiguous runs keep each batch's target
+    cells and margins close to its own chunks, so little work is repeated across batches.
+    The window is global over a chunk list, which the layout bounds (2*S^2 ids).
+    """
+    ids = chunks.select(F.col(col).cast("int").alias("chunkId")).distinct()
+    w = Window.orderBy("chunkId")
+    total = Window.partitionBy()
+    return ids.select(
+        "chunkId",
+        (F.floor((F.row_number().over(w) - 1) * F.lit(n) / F.count(F.lit(1)).over(total)) + 1).cast("int").alias("batch"),
+    )
+
+
 # ------------------------------------------------------------------ cell geometry on chunks
 
 def _descendant_centres(pdf_iter, level: int, depth: int):

@@ -118,3 +118,9 @@ def test_neighbor_join_over_stored_chunks_and_overlap(spark):
     got = {(r.left_id, r.right_id) for r in search.neighbor_join_stored(df, margin, 0.01).collect()}
     want = {(r.left_id, r.right_id) for r in search.neighbor_pairs(df, 0.01).collect()}
     assert got == want and len(want) > 10
+
+
+def test_contiguous_batches(spark):
+    chunks = spark.createDataFrame([(c,) for c in [5, 1, 9, 3, 7, 11]], "chunkId int")
+    got = {r.chunkId: r.batch for r in ch.contiguous_batches(chunks, 3).collect()}
+    assert got == {1: 1, 3: 1, 5: 2, 7: 2, 9: 3, 11: 3}
