@@ -7,7 +7,6 @@ never by the data, and may be broadcast.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd

@@ -18,7 +18,6 @@ from skyloom.functions.photometry import dn_to_ab_mag, dn_to_flux, dn_to_flux_si
 from skyloom.operators.joins import director_join, fits_broadcast
 from skyloom.schemas import (
     BAND_BLOCK,
-    BAND_DOUBLES,
     BANDS,
     FLUX_MEASURES,
     FORCED_FLAGS,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StructType
 
-from skyloom.schemas import OBJECT_EXTRACT, names
+from skyloom.schemas import OBJECT_EXTRACT
 
 DIALECT_NULL = {"dump": "NULL", "load": "\\N"}
 FLAG_FALSE = "\\0"
