@@ -1,8 +1,9 @@
 """Where jobs keep the tables they write.
 
 Stored tables live under the shared folder the cluster names in `spark.checkpoint.dir`,
-read from the session.  Each call gets a fresh sub-folder, so jobs never overwrite each
-other's output and never delete anything they did not create.
+read from the session; when that is not set, under the session's warehouse directory
+(the location of managed tables).  Each call gets a fresh sub-folder, so jobs never
+overwrite each other's output and never delete anything they did not create.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/skyloom-work" if warehouse else None
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: stored tables need a folder shared by the cluster"
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set: stored tables need "
+            "a folder shared by the cluster"
         )
     return root.rstrip("/")
 
