@@ -49,7 +49,7 @@ def test_known_chunks_and_udf(spark):
     assert [(r.h, r.chunkId, r.subChunkId) for r in out] == [(k[3], k[4], k[5]) for k in KNOWN]
 
 
-def test_chunks_match_python_reference(spark):
+def test_chunks_match_direct_evaluation(spark):
     """Chunk ids from column arithmetic equal a direct evaluation of the layout rules."""
     L = DEFAULT_LAYOUT
     rng = np.random.default_rng(3)
