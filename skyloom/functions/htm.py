@@ -71,8 +71,27 @@ def root_cell(ra_deg: np.ndarray, decl_deg: np.ndarray) -> np.ndarray:
     return np.where(decl_deg < 0.0, 8 + q, 15 - q)
 
 
+def _unit(x, y, z):
+    n = np.sqrt(x * x + y * y + z * z)
+    return x / n, y / n, z / n
+
+
+def _inside(a, b, p) -> np.ndarray:
+    """((a + b) x (b - a)) . p >= 0 on component arrays (a, b, p are (x, y, z) tuples)."""
+    sx, sy, sz = a[0] + b[0], a[1] + b[1], a[2] + b[2]
+    dx, dy, dz = b[0] - a[0], b[1] - a[1], b[2] - a[2]
+    cx = sy * dz - sz * dy
+    cy = sz * dx - sx * dz
+    cz = sx * dy - sy * dx
+    return cx * p[0] + cy * p[1] + cz * p[2] >= 0.0
+
+
 def htm_ids(ra_deg: np.ndarray, decl_deg: np.ndarray, level: int) -> np.ndarray:
-    """Level-`level` cell ids of the points; -1 where the position is unusable."""
+    """Level-`level` cell ids of the points; -1 where the position is unusable.
+
+    Vertices are kept as separate x, y, z arrays, so each level is a few elementwise
+    operations over the batch with no per-row Python work.
+    """
     ra_deg = np.asarray(ra_deg, dtype=np.float64)
     decl_deg = np.asarray(decl_deg, dtype=np.float64)
     ok = np.isfinite(ra_deg) & np.isfinite(decl_deg) & (np.abs(decl_deg) <= 90.0)
@@ -80,22 +99,28 @@ def htm_ids(ra_deg: np.ndarray, decl_deg: np.ndarray, level: int) -> np.ndarray:
     if not ok.any():
         return out
     ra, dec = ra_deg[ok], decl_deg[ok]
-    p = unit_vectors(np.mod(ra, 360.0), dec)
+    pv = unit_vectors(np.mod(ra, 360.0), dec)
+    p = (pv[:, 0], pv[:, 1], pv[:, 2])
     ids = root_cell(ra, dec).astype(np.int64)
     tri = ROOT_VERTICES[ids - 8]
-    v0, v1, v2 = tri[:, 0, :].copy(), tri[:, 1, :].copy(), tri[:, 2, :].copy()
+    v0 = tuple(tri[:, 0, k].copy() for k in range(3))
+    v1 = tuple(tri[:, 1, k].copy() for k in range(3))
+    v2 = tuple(tri[:, 2, k].copy() for k in range(3))
     for _ in range(level):
-        w0, w1, w2 = _children(v0, v1, v2)
-        c0 = _inside_edge(w2, w1, p)
-        c1 = ~c0 & _inside_edge(w0, w2, p)
-        c2 = ~c0 & ~c1 & _inside_edge(w1, w0, p)
+        w0 = _unit(v1[0] + v2[0], v1[1] + v2[1], v1[2] + v2[2])
+        w1 = _unit(v0[0] + v2[0], v0[1] + v2[1], v0[2] + v2[2])
+        w2 = _unit(v0[0] + v1[0], v0[1] + v1[1], v0[2] + v1[2])
+        c0 = _inside(w2, w1, p)
+        c1 = ~c0 & _inside(w0, w2, p)
+        c2 = ~c0 & ~c1 & _inside(w1, w0, p)
         child = np.where(c0, 0, np.where(c1, 1, np.where(c2, 2, 3)))
         ids = ids * 4 + child
-        # Vertices of the chosen child, per row.
-        n0 = np.where(c0[:, None], v0, np.where(c1[:, None], v1, np.where(c2[:, None], v2, w0)))
-        n1 = np.where(c0[:, None], w2, np.where(c1[:, None], w0, np.where(c2[:, None], w1, w1)))
-        n2 = np.where(c0[:, None], w1, np.where(c1[:, None], w2, np.where(c2[:, None], w0, w2)))
-        v0, v1, v2 = n0, n1, n2
+        # Children: 0 (v0,w2,w1), 1 (v1,w0,w2), 2 (v2,w1,w0), 3 (w0,w1,w2).
+        v0, v1, v2 = (
+            tuple(np.choose(child, opts) for opts in zip(v0, v1, v2, w0)),
+            tuple(np.choose(child, opts) for opts in zip(w2, w0, w1, w1)),
+            tuple(np.choose(child, opts) for opts in zip(w1, w2, w0, w2)),
+        )
     out[ok] = ids
     return out
 
