@@ -108,14 +108,13 @@ def lookup_by_id(objects: DataFrame, index: DataFrame, ids: DataFrame, key: str
                  columns=("ra", "decl")) -> DataFrame:
     """Rows of requested ids, reading only the chunks that hold them.
 
-    The id index (sorted by id) is filtered by the requested ids first; the resulting
-    (id, chunkId) list drives a join on chunkId and id against the chunked store, so the
-    store's chunk partitions not named by the index are pruned at run time (dynamic
-    partition pruning).
+    The id index (sorted by id) is filtered by the requested ids first.  The chunks it names, of
+    which the layout allows some thousands at most, then select the store's partitions.
     """
     wanted = ids.select(F.col(ids.columns[0]).cast("long").alias(key)).where(F.col(key).isNotNull()).distinct()
     located = index.join(wanted, key, "left_semi").select(key, "chunkId", "subChunkId")
-    rows = objects.select(key, "chunkId", *columns)
+    chunks = [r.chunkId for r in located.select("chunkId").distinct().collect()]
+    rows = objects.where(F.col("chunkId").isin(chunks)).select(key, "chunkId", *columns)
     return rows.join(located, [key, "chunkId"], "inner").select(key, "chunkId", "subChunkId", *columns)
 
 
@@ -144,4 +143,4 @@ def neighbor_join_stored(objects: DataFrame, overlap: DataFrame, radius: float,
         .toDF("right_id", "rra", "rdecl", "chunkId", "subChunkId")
     pairs = left.join(right, ["chunkId", "subChunkId"]).where(F.col("left_id") < F.col("right_id"))
     dist = haversine_deg("lra", "ldecl", "rra", "rdecl")
-    return pairs.select("left_id", "right_id", dist.alias("distance")).where(F.col("distance") <= F.lit(radius))
+    return pairs.select("left_id", "right_id", dist.alias("distance"), "chunkId", "subChunkId").where(F.col("distance") <= F.lit(radius))

@@ -49,15 +49,12 @@ def child_chunk_mismatch(spark: SparkSession, root: str) -> DataFrame:
     from skyloom.plans.chunks import duplicate_sky_children, duplicate_sky_objects
     from skyloom.plans.common import store
 
-    objects = store(duplicate_sky_objects(spark, root, box=_CHECK_BOX), "object_copies")
-    children = store(duplicate_sky_children(spark, root, box=_CHECK_BOX), "forced_source_copies")
+    place = ["deepSourceId", "chunkId", "subChunkId"]
+    objects = store(duplicate_sky_objects(spark, root).select(*place), "object_copies")
+    children = store(duplicate_sky_children(spark, root), "forced_source_copies")
     return ig.child_chunk_mismatch(objects, children)
 
 
-# Region replicated by the placement check: a band along the equator across ra = 0.
-_CHECK_BOX = (350.0, 10.0, -3.0, 3.0)
-
-
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 # Each constant states, over the upstream tables registered as views, what the job of the
 # same name returns; tests compare the job with it.

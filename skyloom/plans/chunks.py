@@ -11,7 +11,7 @@ from skyloom.operators import duplicate as dup
 from skyloom.operators import footprint as fp
 from skyloom.operators import search
 from skyloom.operators.integrity import chunk_fingerprints as _fingerprints
-from skyloom.plans.common import store, table
+from skyloom.plans.common import store, stored_selection, table
 from skyloom.plans.extracts import forced_source_extract
 from skyloom.schemas import DEEP_SOURCE, ID_INDEX, OBJECT_SPEC, names
 from skyloom.session import new_location
@@ -56,6 +56,34 @@ def duplicate_sky_children(spark: SparkSession, root: str, box=DEFAULT_BOX) -> D
     return out.select(*names(FORCED_SOURCE))
 
 
+def duplicate_sky_sources(spark: SparkSession, root: str, box=DEFAULT_BOX) -> DataFrame:
+    """Source rows replicated with their objects; every copy has an id of its own and its object copy's id.
+
+    All Source columns are stored per stripe of chunks; the keys, exposure and flux are returned.
+    """
+    from skyloom.plans.extracts import source_extract
+
+    _, selected = stored_selection(spark, root)
+    objects = store(dup.index_objects(table(spark, root, "deep_source")), "indexed_objects")
+    copies = dup.duplicate_children(
+        source_extract(spark, root, selected), None, ch.chunks_in_box(spark, box), "objectId", indexed=objects, own_key="id",
+        moved=[("coord_ra", "coord_decl"), ("cluster_coord_ra", "cluster_coord_decl")])
+    path = st.write_stripes(copies, new_location(spark, "source_copies"), "id")
+    return spark.read.parquet(path).select(
+        "id", "sourceId", "objectId", "exposure_id", "exposure_filter_id", "flux_psf", "flux_psf_err", "chunkId", "subChunkId")
+
+
+def neighbor_pairs_stored(spark: SparkSession, root: str, radius: float = DEFAULT_LAYOUT.overlap) -> DataFrame:
+    """Pairs of objects within `radius` degrees, each chunk read with its own stored margin rows only."""
+    path, rows = _object_store(spark, root)
+    margin = new_location(spark, "object_overlap")
+    st.write_overlap(ch.overlap_rows(rows), margin, key="deepSourceId")
+    st.register_table(spark, margin.rsplit("/", 1)[1].replace("-", "_"), margin, OBJECT_SPEC)
+    stored = spark.read.parquet(path)
+    pairs = search.neighbor_join_stored(stored, spark.read.parquet(margin), radius)
+    return pairs.select("left_id", "right_id", "distance", F.col("chunkId").cast("int"), "subChunkId")
+
+
 def overlap_rows(spark: SparkSession, root: str, radius: float = DEFAULT_LAYOUT.overlap) -> DataFrame:
     return ch.overlap_rows(objects_with_chunks(spark, root), radius=radius)
 
@@ -129,6 +157,7 @@ def union_batches(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
     placed = director_join(forced, objects.select("deepSourceId", "chunkId"), "deepSourceId", how="left") \
         .join(F.broadcast(batches), "chunkId", "left")
+    placed = store(placed, "placed_measurements")
     pieces = [placed.where(F.col("batch") == b) for b in range(1, n + 1)]
     pieces.append(placed.where(F.col("batch").isNull()))  # measurements of unknown objects
     out = st.union_batches(pieces, DEEP_FORCED_SOURCE)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyloom.operators import distribution as dist
 from skyloom.operators import extract as ex
 from skyloom.operators import footprint as fp
 from skyloom.operators.chunking import assign_chunks
 from skyloom.plans.common import store, stored_selection, table
+from skyloom.schemas import CCD_EXPOSURE
 from skyloom.functions.htm import htm_id20
 from skyloom.functions.photometry import AB_ZERO_FLUX
 
@@ -181,13 +183,13 @@ def cell_chunks(spark: SparkSession, root: str) -> DataFrame:
 def materialize_zero_points(spark: SparkSession, root: str, mode: str = "create", name: str | None = None) -> DataFrame:
     """Stores the zero-point table under a catalog name ('create', 'insert' or 'replace')."""
     from skyloom.session import new_location
-    from skyloom.sources.store import materialize
+    from skyloom.sources.store import materialize, with_required
 
-    name = name or f"zero_points_{spark.sparkContext.applicationId.replace('-', '_')}".lower()
-    if mode == "create" and spark.catalog.tableExists(name):
-        name = f"{name}_{abs(hash(new_location(spark, 'n'))) % 10**6}"
-    return materialize(ex.zero_points(table(spark, root, "ccd_exposure")), name, mode,
-                       path=new_location(spark, "zero_points_table"))
+    path = new_location(spark, "zero_points")
+    name = name or path.rsplit("/", 1)[1].replace("-", "_")
+    rows = ex.zero_points(table(spark, root, "ccd_exposure"))
+    declared = StructType([CCD_EXPOSURE[c] for c in rows.columns])
+    return with_required(materialize(rows, name, mode, path=path), declared)
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -19,12 +19,12 @@ DIALECT_NULL = {"dump": "NULL", "load": "\\N"}
 FLAG_FALSE = "\\0"
 FLAG_TRUE = "\x01"
 
-_LONG_RE = r"^[+-]?[0-9]+$"
-_DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_LONG_RE = r"^[+-]?[0-9]+\z"
+_DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _field_ok(raw: Column, dtype, null_token: str) -> Column:
