@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skyloom.llm.common import documents, free_names, own_columns
 
@@ -303,7 +304,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     docs = docs.drop("toxicity")
     sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
-    schema = docs.schema.add("toxicity", "double")
+    schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
