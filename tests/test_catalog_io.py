@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def test_lookup_by_id_reads_only_named_chunks(spark, tmp_path):
     got = search.lookup_by_id(stored, index, ids)
     assert sorted((r.deepSourceId, r.chunkId) for r in got.collect()) == [(3, 3), (7, 3)]
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruning" in plan.lower() or "PartitionFilters" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*chunkId#\d+ (= 3|IN )", plan)
 
 
 def test_layout_properties_text():

@@ -55,10 +55,29 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
 
 def test_resumed_load_equals_uninterrupted(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    rows = catalog.resume_catalog_load(spark, root, box=(355.0, 5.0, -2.0, 2.0), stop_after=2).collect()
-    assert rows and all(r.matches for r in rows)
+    box = (355.0, 5.0, -2.0, 2.0)
+    whole = {(r.chunkId, r.rows) for r in catalog.load_forced_source_catalog(spark, root, box=box).collect()}
+    resumed = catalog.resume_catalog_load(spark, root, box=box, stop_after=2).collect()
+    assert whole and {(r.chunkId, r.rows) for r in resumed} == whole
 
 
 def test_chunk_assignment_has_no_python(spark):
     df = spark.createDataFrame([(10.0, 20.0)], "ra double, decl double")
     assert "Python" not in _plan(assign_chunks(df))
+
+
+def test_ranks_keep_every_row(spark):
+    from skyloom.operators.duplicate import rank_within
+
+    rows = spark.range(800_000).selectExpr("id", "id % 50 AS cell", "rand(1) AS other", "rand(2) AS more")
+    ranked = rank_within(rows, "cell", "id")
+    found = ranked.selectExpr("count(*) AS n", "count_if(rank = id div 50) AS right").first()
+    assert (found.n, found.right) == (800_000, 800_000)
+
+
+def test_source_copies_have_ids_of_their_own(spark, data_dir):
+    from skyloom.plans import chunks
+
+    copies = chunks.duplicate_sky_sources(spark, f"{data_dir}/sf0.001", box=(355.0, 5.0, -2.0, 2.0))
+    found = copies.selectExpr("count(*) AS n", "count(DISTINCT id) AS ids", "count_if(id >> 32 = objectId >> 32) AS same").first()
+    assert found.n > 0 and found.n == found.ids == found.same
