@@ -4,7 +4,7 @@ A child table (measurements) may hold a third of its rows under one key (one bri
 object).  The director side (objects) holds one row per key.  The join:
 
 * broadcasts the director when its planned size is within the session's broadcast
-  threshold (the size comes from the optimizer's statistics, an upper bound);
+  threshold (the size comes from the optimizer's statistics);
 * otherwise finds the hot keys of the child with one partially-aggregated count, spreads
   each hot key's child rows over several salt buckets and replicates only the hot
   director rows into every bucket, so no task receives a whole hot group.
@@ -12,14 +12,14 @@ object).  The director side (objects) holds one row per key.  The join:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.session import new_location
+
 
 def planned_size_bytes(df: DataFrame) -> int:
-    """Optimizer's size estimate of a plan (an upper bound for file scans)."""
+    """Optimizer's size estimate of a plan."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     size = stats.sizeInBytes()
     return int(size if isinstance(size, int) else str(size.toString()))
@@ -40,10 +40,22 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and planned_size_bytes(df) <= limit
 
 
-def hot_keys(child: DataFrame, key: str, threshold: int) -> list:
-    """Keys holding more than `threshold` child rows (at most rows/threshold of them)."""
-    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > threshold).select(key).collect()]
+def spread_hot_keys(many: DataFrame, one: DataFrame, key: str, threshold: int, salts: int) -> tuple[DataFrame, DataFrame] | None:
+    """Both sides with a column `_salt` to join on beside `key`; None if no key has over `threshold` rows in `many`.
+
+    Rows of `many` under a hot key are dealt over `salts` values, and its rows of `one` are copied to
+    each.  The hot keys stay a stored table, which Spark broadcasts only while its size allows that.
+    """
+    spark, path = many.sparkSession, new_location(many.sparkSession, "hot_keys")
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts.where(F.col("_n") > threshold).select(key, F.lit(salts).alias("_salts")).write.parquet(path)
+    hot = spark.read.parquet(path)
+    if hot.isEmpty():
+        return None
+    own = F.pmod(F.xxhash64(*many.columns), F.coalesce("_salts", F.lit(1))).cast("int")
+    every = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return (many.join(hot, key, "left").select(*many.columns, own.alias("_salt")),
+            one.join(hot, key, "left").select(*one.columns, F.explode(every).alias("_salt")))
 
 
 def director_join(
@@ -70,21 +82,7 @@ def director_join(
     if hot_threshold is None:
         # A key is hot when it alone would fill more than a typical shuffle partition.
         hot_threshold = int(spark.conf.get("skyloom.join.hotKeyRows", "2000000"))
-    hot = hot_keys(child, child_key, hot_threshold)
-    if not hot:
+    spread = spread_hot_keys(child, d, child_key, hot_threshold, salts or max(2, min(partitions, 64)))
+    if spread is None:
         return child.join(d, child_key, how)
-    n = salts or max(2, min(partitions, 64))
-    is_hot = F.col(child_key).isin(hot)
-    salted_child = child.withColumn(
-        "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(n))).otherwise(F.lit(0)).cast("int"),
-    )
-    salted_dir = d.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return salted_child.join(salted_dir, [child_key, "_salt"], how).drop("_salt")
-
-
-def salt_buckets_for(rows: int, threshold: int, cap: int = 256) -> int:
-    return max(2, min(cap, math.ceil(rows / max(1, threshold))))
+    return spread[0].join(spread[1], [child_key, "_salt"], how).drop("_salt")

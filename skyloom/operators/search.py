@@ -20,7 +20,7 @@ from skyloom.functions.chunks import chunk_columns, reduce_ra
 from skyloom.functions.sphere import haversine_deg
 from skyloom.layout import DEFAULT_LAYOUT, Layout
 from skyloom.operators.chunking import overlap_rows
-from skyloom.operators.joins import director_join, hot_keys
+from skyloom.operators.joins import director_join, spread_hot_keys
 
 
 def search_grid(radius: float, cells_per_radius: float = 3.0, max_stripes: int = 3600) -> Layout:
@@ -62,16 +62,10 @@ def neighbor_pairs(
     spark = objects.sparkSession
     threshold = hot_threshold if hot_threshold is not None else int(
         spark.conf.get("skyloom.join.hotKeyRows", "2000000"))
-    hot = hot_keys(left, "cell", threshold)
-    if hot:
-        # Split each hot cell's left rows over salt buckets; replicate its right rows.
-        is_hot = F.col("cell").isin(hot)
-        left = left.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("left_id"), F.lit(salts))).otherwise(0).cast("int"))
-        right = right.withColumn("_salt", F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-        on = ["cell", "_salt"]
-    else:
-        on = ["cell"]
+    spread = spread_hot_keys(left, right, "cell", threshold, salts)
+    if spread:
+        left, right = spread
+    on = ["cell", "_salt"] if spread else ["cell"]
     pairs = left.join(right, on).where(F.col("left_id") < F.col("right_id"))
     dist = haversine_deg("lra", "ldecl", "rra", "rdecl")
     return pairs.select("left_id", "right_id", dist.alias("distance")).where(F.col("distance") <= F.lit(radius))
