@@ -127,11 +127,6 @@ def max_sub_chunks(layout: Layout) -> int:
     return layout.max_sub_chunks if not _by_formula(layout) or layout.num_sub_stripes > 1 else 1
 
 
-def with_chunks(df, ra: str = "ra", decl: str = "decl", layout: Layout = DEFAULT_LAYOUT):
-    """Adds `chunkId` and `subChunkId` computed from the position columns."""
-    return df.withColumns(chunk_columns(ra, decl, layout))
-
-
 def overlap_alpha(far_edge_deg: float, radius_deg: float) -> float | None:
     """Longitude half-margin of a box whose far edge is at `far_edge_deg`; None = all longitudes."""
     if far_edge_deg + radius_deg >= 90.0:

@@ -142,11 +142,6 @@ def cell_vertices(ids: np.ndarray, level: int) -> np.ndarray:
     return np.stack([v0, v1, v2], axis=1)
 
 
-def cell_centres(ids: np.ndarray, level: int) -> np.ndarray:
-    """Normalised sum of each cell's three vertices."""
-    return _normalise(cell_vertices(ids, level).sum(axis=1))
-
-
 @pandas_udf(LongType())
 def _htm20_udf(ra: pd.Series, decl: pd.Series) -> pd.Series:
     ids = htm_ids(ra.to_numpy(dtype=np.float64, na_value=np.nan),

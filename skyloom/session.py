@@ -36,11 +36,3 @@ def run_folder(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stored table of this run."""
     return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df, eager: bool = True):
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/rdd")
-    return df.checkpoint(eager=eager)

@@ -170,8 +170,3 @@ def write_tsv(df: DataFrame, path: str, schema: StructType | None = None, dialec
     """
     export_lines(df, schema, dialect, key=None).write.mode("errorifexists").text(path)
     return path
-
-
-def read_tsv_lines(spark, path: str) -> DataFrame:
-    """Lines of TSV text files under `path`, with the file each came from."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
