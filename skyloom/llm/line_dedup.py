@@ -23,8 +23,8 @@ SMALL = 1_000_000
 
 
 def line_words(line: Column) -> Column:
-    """Distinct words of a line as 64-bit hashes; case does not matter."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
+    """Distinct words of a line as sorted 64-bit hashes; case does not matter."""
+    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))))
 
 
 def with_words(line: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,11 +42,12 @@ def by_rarity(words: Column, ranks: Column) -> Column:
         words, lambda w: F.shiftleft(F.get(ranks, _rank(w)), 48).bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
 
 
-def bitmap(words: Column, start: int) -> Column:
-    """64 bits, of which each word sets the one that six bits of its hash name."""
+def bitmap(words: Column, part: int) -> Column:
+    """One of the four parts of a map of 256 bits, of which each word sets the one that its hash names."""
     one, rest = F.lit(1).cast("long"), F.lit(63).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
-        F.call_function("shiftleft", one, F.shiftright(w, start).bitwiseAND(rest).cast("int"))))
+    here = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3).cast("long")) == part
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(here(w), bits.bitwiseOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int")))).otherwise(bits))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -61,32 +62,30 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     least `similarity` of all different words of both are in both.  Lines without words never match.
     Rows with one doc_id count as one document whose lines may stand in the same place.
     """
-    lines = split_lines(docs)
     marked = stored(
-        lines.select("doc_id", "line_no", with_words(F.col("line"), lambda w: F.struct(
-            F.size(w).alias("n"), F.xxhash64(F.sort_array(w)).alias("words")))),
+        split_lines(docs).select("doc_id", "line_no", with_words(F.col("line"), lambda w: F.struct(
+            F.size(w).alias("n"), F.xxhash64(w).alias("words"), w.alias("each")))),
         "line-sets")
     place = F.struct("doc_id", "line_no")
     firsts = stored(marked.where("n > 0").groupBy("words").agg(F.min(place).alias("first"), F.first("n").alias("n")), "line-firsts")
 
-    counts = lines.select(F.explode(line_words(F.col("line"))).alias("w")).groupBy(_rank(F.col("w")).alias("g")).count().collect()
+    counts = marked.select(F.explode("each").alias("w")).groupBy(_rank(F.col("w")).alias("g")).count().collect()
     ranks = [0] * RANKS
     for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r.g))):
         ranks[row.g] = rank
     order = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-    sets = lambda size: lines.select(with_words(F.col("line"), lambda w: F.struct(
-        F.xxhash64(F.sort_array(w)).alias("words"), F.size(w).alias("n"), F.slice(by_rarity(w, order), F.lit(1), size(F.size(w))).alias("sorted"),
-        bitmap(w, 0).alias("bits"), bitmap(w, 6).alias("more"))))
-
     # Sets that can only match equal sets have been settled by grouping.
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
-    kept = lambda n: n - F.ceil(F.lit(similarity) * n - 1e-9).cast("int") + F.when(n > 0, 1).otherwise(0)
-    heads = stored(sets(kept).where(F.col("n") >= shortest).dropDuplicates(["words"]), "line-heads").select(
-        "words", "n", "bits", "more", F.posexplode("sorted").alias("at", "word"))
-    left, right = (heads.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "at", "bits", "more")]) for s in "ab")
+    kept = F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1
+    maps = [f"map{i}" for i in range(4)]
+    heads = stored(marked.where(F.col("n") >= shortest).select(
+        "words", "n", F.slice(by_rarity(F.col("each"), order), F.lit(1), kept).alias("rarest"),
+        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)]).dropDuplicates(["words"]), "line-heads").select(
+        "words", "n", *maps, F.posexplode("rarest").alias("at", "word"))
+    left, right = (heads.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "at", *maps)]) for s in "ab")
     shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
     # Each bit that only one line has stands for at least one word that the other lacks.
-    lacks = lambda a, b: F.greatest(*[F.bit_count(F.col(f"{c}_{a}").bitwiseAND(F.bitwise_not(f"{c}_{b}"))) for c in ("bits", "more")])
+    lacks = lambda a, b: sum(F.bit_count(F.col(f"{m}_{a}").bitwiseAND(F.bitwise_not(f"{m}_{b}"))) for m in maps)
     pairs = stored(left.join(right, "word").where(
         (F.col("n_a") <= F.col("n_b")) & (F.col("n_a") >= similarity * F.col("n_b") - 1e-9)
         & ((F.col("n_a") < F.col("n_b")) | (F.col("words_a") < F.col("words_b")))
@@ -97,7 +96,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     asked = pairs.select(F.explode(F.array("words_a", "words_b")).alias("words")).distinct()
     if pairs.count() <= SMALL // 2:
         asked = F.broadcast(asked)
-    known = stored(sets(lambda n: n).join(asked, "words", "left_semi").groupBy("words").agg(F.first("sorted").alias("sorted")), "line-words")
+    known = stored(marked.select("words", "each").join(asked, "words", "left_semi").dropDuplicates(["words"]), "line-words")
     begins = lambda s: firsts.select(F.col("words").alias(f"words_{s}"), F.col("first").alias(f"first_{s}"))
     a_first = F.col("first_a") < F.col("first_b")
     ordered = stored(pairs.join(begins("a"), "words_a").join(begins("b"), "words_b").select(
@@ -106,7 +105,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     both = F.size(F.array_intersect("early_words", "late_words"))
 
     def matched(some: DataFrame) -> DataFrame:
-        own = lambda side: known.select(F.col("words").alias(side), F.col("sorted").alias(f"{side}_words"))
+        own = lambda side: known.select(F.col("words").alias(side), F.col("each").alias(f"{side}_words"))
         return some.join(own("early"), "early").join(own("late"), "late").where(
             both >= similarity * (F.size("early_words") + F.size("late_words") - both) - 1e-9).select("late").distinct()
 
@@ -114,7 +113,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     soon = stored(matched(ordered.groupBy("late").agg(F.min("early").alias("early"))), "line-matches")
     late = soon.unionByName(matched(ordered.join(soon, "late", "left_anti"))).select(F.col("late").alias("words"))
     repeated = firsts.join(late.withColumn("late", F.lit(True)), "words", "left").select("words", "first", "late")
-    judged = marked.join(repeated, "words", "left").withColumn(
+    judged = marked.drop("each").join(repeated, "words", "left").withColumn(
         "gone", F.coalesce(F.col("late") | (place != F.col("first")), F.lit(False)) & (F.col("n") > 0))
     return judged.groupBy("doc_id").agg(
         F.count("*").alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("gone"), F.col("line_no")))).alias("removed_lines"))
