@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyloom.operators import extract as ex
 from skyloom.operators.chunking import assign_chunks
 from skyloom.plans.common import store, stored_selection, table
-from skyloom.plans.selection import _MAG, SELECTED_SQL, _flux, _sigma
+from skyloom.plans.selection import CHOOSE_MAGNITUDE_CUT_SQL, _MAG, SELECTED_SQL, _flux, _sigma, choose_magnitude_cut_for_rate
 from skyloom.schemas import DEEP_SOURCE as _DEEP_SOURCE
 from skyloom.schemas import FORCED_SOURCE_EXTRACT, OBJECT_EXTRACT, SOURCE, SOURCE_EXTRACT, names
 from skyloom.session import new_location
@@ -62,6 +63,32 @@ def dump_forced_source_extract(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def dump_test_subset(spark: SparkSession, root: str, fraction: float = 0.215) -> DataFrame:
+    """Writes the Object, Source and ForcedSource dumps of the completely covered sky; one row for each dump.
+
+    Source goes down to the faintest magnitude at which fewer than `fraction` of all objects are brighter.
+    It is empty if there is no such magnitude.
+    """
+    cut = choose_magnitude_cut_for_rate(spark, root, fraction).first()
+    limit = cut.mag if cut else None
+    _, selected = stored_selection(spark, root)
+    sources = ex.extract_sources(table(spark, root, "run_forced_source"), table(spark, root, "ccd_exposure"), selected,
+                                 limit=float("-inf") if limit is None else limit)
+    found = None
+    for name, rows, schema, key, mag in (
+        ("Object", object_extract(spark, root, selected), OBJECT_EXTRACT, "deepSourceId", None),
+        ("Source", sources, SOURCE_EXTRACT, "objectId", limit),
+        ("ForcedSource", forced_source_extract(spark, root, selected), FORCED_SOURCE_EXTRACT, "deepSourceId", None),
+    ):
+        rows = store(rows, f"{name.lower()}_subset")
+        _dump(rows, f"{name.lower()}_subset_dump", schema)
+        part = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("objects")).select(
+            F.lit(name).alias("table_name"), "rows", "objects", F.lit(len(schema)).alias("fields"),
+            F.lit(mag).cast("double").alias("mag_limit"))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def derive_source_by_flux(spark: SparkSession, root: str, limit: float = 200000.0) -> DataFrame:
     """Source as every measurement with raw flux_psf above `limit`; the 87-column table is stored."""
     rows = ex.flux_cut(table(spark, root, "run_forced_source"), limit).dropDuplicates(["id"])
@@ -169,6 +196,17 @@ FROM deep_forced_source f JOIN sel s ON f.deepSourceId = s.deepSourceId
 WHERE f.filterId = 2
 """
 
+_SUBSET_CUT = "SELECT mag FROM (" + CHOOSE_MAGNITUDE_CUT_SQL.replace(
+    "3200000", "(SELECT 0.215 * count(DISTINCT deepSourceId) FROM deep_source)") + ")"
+
+DUMP_TEST_SUBSET_SQL = f"""
+SELECT 'Object' AS table_name, count(*) AS rows, count(DISTINCT deepSourceId) AS objects, 44 AS fields,
+       CAST(NULL AS DOUBLE) AS mag_limit FROM ({DUMP_OBJECT_EXTRACT_SQL})
+UNION ALL SELECT 'Source', count(*), count(DISTINCT objectId), 89, ({_SUBSET_CUT})
+FROM ({DUMP_SOURCE_EXTRACT_SQL.replace("22.5", f"({_SUBSET_CUT})")})
+UNION ALL SELECT 'ForcedSource', count(*), count(DISTINCT deepSourceId), 14, NULL FROM ({DUMP_FORCED_SOURCE_EXTRACT_SQL})
+"""
+
 DERIVE_SOURCE_BY_FLUX_SQL = """
 SELECT DISTINCT id, objectId, exposure_id, exposure_filter_id, coord_ra, coord_decl, flux_psf, flux_psf_err
 FROM run_forced_source WHERE NOT isnan(flux_psf) AND flux_psf > 200000

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from skyloom.plans import checks, chunks, extracts, selection
+from skyloom.plans import checks, chunks, extracts, measurements, selection
 from tests.helpers import assert_same
 
 CASES = [
@@ -40,6 +40,10 @@ CASES = [
     (checks.busiest_objects, checks.BUSIEST_OBJECTS_SQL),
     (chunks.cone_search, chunks.CONE_SEARCH_SQL),
     (chunks.union_batches, chunks.UNION_BATCHES_SQL),
+    (measurements.build_light_curves, measurements.BUILD_LIGHT_CURVES_SQL),
+    (measurements.recover_zero_points, measurements.RECOVER_ZERO_POINTS_SQL),
+    (measurements.reconcile_measurements, measurements.RECONCILE_MEASUREMENTS_SQL),
+    (extracts.dump_test_subset, extracts.DUMP_TEST_SUBSET_SQL),
 ]
 
 
