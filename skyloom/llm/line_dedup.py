@@ -20,6 +20,10 @@ from skyloom.llm.common import WORD, documents, free_names, own_columns, stored
 RANKS = 1 << 14
 #: Rows up to which the lines to compare are sent to all tasks instead of being shuffled.
 SMALL = 1_000_000
+#: Lines that share a rare word are all compared with each other up to this number.
+COMMON = 1000
+#: Early lines for each word above that number with which the others are compared first.
+EARLY = 8
 
 
 def line_words(line: Column) -> Column:
@@ -67,51 +71,59 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.size(w).alias("n"), F.xxhash64(w).alias("words"), w.alias("each")))),
         "line-sets")
     place = F.struct("doc_id", "line_no")
-    firsts = stored(marked.where("n > 0").groupBy("words").agg(F.min(place).alias("first"), F.first("n").alias("n")), "line-firsts")
-
     counts = marked.select(F.explode("each").alias("w")).groupBy(_rank(F.col("w")).alias("g")).count().collect()
     ranks = [0] * RANKS
     for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r.g))):
         ranks[row.g] = rank
     order = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-    # Sets that can only match equal sets have been settled by grouping.
-    shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     kept = F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1
     maps = [f"map{i}" for i in range(4)]
-    heads = stored(marked.where(F.col("n") >= shortest).select(
-        "words", "n", F.slice(by_rarity(F.col("each"), order), F.lit(1), kept).alias("rarest"),
-        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)]).dropDuplicates(["words"]), "line-heads").select(
-        "words", "n", *maps, F.posexplode("rarest").alias("at", "word"))
-    left, right = (heads.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "at", *maps)]) for s in "ab")
-    shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
-    # Each bit that only one line has stands for at least one word that the other lacks.
-    lacks = lambda a, b: sum(F.bit_count(F.col(f"{m}_{a}").bitwiseAND(F.bitwise_not(f"{m}_{b}"))) for m in maps)
-    pairs = stored(left.join(right, "word").where(
-        (F.col("n_a") <= F.col("n_b")) & (F.col("n_a") >= similarity * F.col("n_b") - 1e-9)
-        & ((F.col("n_a") < F.col("n_b")) | (F.col("words_a") < F.col("words_b")))
-        & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
-        & (F.col("n_a") - lacks("a", "b") >= shared) & (F.col("n_b") - lacks("b", "a") >= shared)
-    ).select("words_a", "words_b").distinct(), "line-pairs")
-
-    asked = pairs.select(F.explode(F.array("words_a", "words_b")).alias("words")).distinct()
-    if pairs.count() <= SMALL // 2:
-        asked = F.broadcast(asked)
-    known = stored(marked.select("words", "each").join(asked, "words", "left_semi").dropDuplicates(["words"]), "line-words")
-    begins = lambda s: firsts.select(F.col("words").alias(f"words_{s}"), F.col("first").alias(f"first_{s}"))
-    a_first = F.col("first_a") < F.col("first_b")
-    ordered = stored(pairs.join(begins("a"), "words_a").join(begins("b"), "words_b").select(
-        F.when(a_first, F.col("words_a")).otherwise(F.col("words_b")).alias("early"),
-        F.when(a_first, F.col("words_b")).otherwise(F.col("words_a")).alias("late")), "line-order")
-    both = F.size(F.array_intersect("early_words", "late_words"))
-
-    def matched(some: DataFrame) -> DataFrame:
-        own = lambda side: known.select(F.col("words").alias(side), F.col("each").alias(f"{side}_words"))
-        return some.join(own("early"), "early").join(own("late"), "late").where(
-            both >= similarity * (F.size("early_words") + F.size("late_words") - both) - 1e-9).select("late").distinct()
-
-    # One match is enough to remove a line, so most lines are settled by a single comparison.
-    soon = stored(matched(ordered.groupBy("late").agg(F.min("early").alias("early"))), "line-matches")
-    late = soon.unionByName(matched(ordered.join(soon, "late", "left_anti"))).select(F.col("late").alias("words"))
+    sets = marked.where("n > 0").select(
+        "words", "n", place.alias("place"), F.slice(by_rarity(F.col("each"), order), F.lit(1), kept).alias("rarest"),
+        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)])
+    firsts = stored(sets.groupBy("words").agg(
+        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", *maps)]), "line-firsts")
+
+    # Sets that can only match equal sets have been settled by grouping.
+    shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
+    long = firsts.where(F.col("n") >= shortest)
+    heads = long.select("words", "n", "first", *maps, F.posexplode("rarest").alias("at", "word"))
+    common = stored(heads.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
+
+    def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
+        """Pairs that share a word and may be similar enough, the earlier line first."""
+        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", *maps)])
+                for df, s in ((early, "a"), (late, "b")))
+        shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
+        # Each bit that only one line has stands for at least one word that the other lacks.
+        lacks = lambda x, y: sum(F.bit_count(F.col(f"{m}_{x}").bitwiseAND(F.bitwise_not(f"{m}_{y}"))) for m in maps)
+        return a.join(b, "word").where(
+            (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+            & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
+            & (F.col("n_a") - lacks("a", "b") >= shared) & (F.col("n_b") - lacks("b", "a") >= shared)
+            & (F.col("first_a") < F.col("first_b"))
+        ).select(F.col("words_a").alias("early"), F.col("words_b").alias("late"))
+
+    def matched(found: DataFrame) -> DataFrame:
+        """The words of later lines that are similar enough to their partner."""
+        pairs = stored(found.distinct(), "line-pairs")
+        asked = pairs.select(F.explode(F.array("early", "late")).alias("words")).distinct()
+        if pairs.count() <= SMALL // 2:
+            asked = F.broadcast(asked)
+        known = stored(marked.select("words", "each").join(asked, "words", "left_semi").dropDuplicates(["words"]), "line-words")
+        own = lambda side: known.select(F.col("words").alias(side), F.col("each").alias(f"{side}_each"))
+        both = F.size(F.array_intersect("early_each", "late_each"))
+        return pairs.join(own("early"), "early").join(own("late"), "late").where(
+            both >= similarity * (F.size("early_each") + F.size("late_each") - both) - 1e-9).select(F.col("late").alias("words")).distinct()
+
+    # One match is enough to remove a line.  Where very many lines share a word, a few early ones settle most of
+    # the near copies; only the others are compared with all lines that have the word.
+    crowded, rest = (heads.join(common, "word", how) for how in ("left_semi", "left_anti"))
+    few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
+        F.min(F.struct("first", "words", "n", "at", *maps)).alias("one")).select("word", "one.*")
+    soon = stored(matched(candidates(few, crowded)), "line-matches")
+    open_pairs = candidates(rest, rest).unionByName(candidates(crowded, crowded.join(soon, "words", "left_anti")))
+    late = soon.unionByName(matched(open_pairs.join(soon.withColumnRenamed("words", "late"), "late", "left_anti")))
     repeated = firsts.join(late.withColumn("late", F.lit(True)), "words", "left").select("words", "first", "late")
     judged = marked.drop("each").join(repeated, "words", "left").withColumn(
         "gone", F.coalesce(F.col("late") | (place != F.col("first")), F.lit(False)) & (F.col("n") > 0))

@@ -82,7 +82,9 @@ def test_mix_meets_targets(docs):
     assert (mixing.split_quotas(quotas, 5, np.random.default_rng(1)).sum(0) == quotas).all()
 
 
-def test_repeated_lines_equal_all_pairs(docs):
+@pytest.mark.parametrize("common", [line_dedup.COMMON, 2])
+def test_repeated_lines_equal_all_pairs(docs, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     lines = [(r.doc_id, i, frozenset(line.lower().split())) for r in docs.collect() for i, line in enumerate((r.text or "").split("\n"))]
     want = {(d, i) for d, i, x in lines if x and any(
         (e, j) < (d, i) and len(x & y) >= 0.8 * len(x | y) - 1e-9 for e, j, y in lines if y)}
