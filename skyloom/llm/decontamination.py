@@ -135,14 +135,16 @@ class BenchmarkIndex:
                 (item, words), edits = group.items[n], group.edits[n]
                 if at <= done.get(n, -1):
                     continue
-                low, high = max(0, at - 2 * edits), at + len(words) + 2 * edits
+                # What lies before and after the text is padding, and a missing word costs as much as a padded one.
+                text = int(np.searchsorted(starts, at, "right")) - 1
+                begin = int(starts[text])
+                low, high = max(begin, at - 2 * edits), min(begin + int(sizes[text]), at + len(words) + 2 * edits)
                 if np.isin(words, line[low:high]).sum() < len(words) - edits:
                     continue
                 distance, start, end = edit_match(words, line[low:high])
                 if distance <= edits:
                     done[n] = low + start + edits
-                    text = int(np.searchsorted(starts, low + start, "right")) - 1
-                    new = (distance, low + start - int(starts[text]), end - start, len(words))
+                    new = (distance, low + start - begin, end - start, len(words))
                     best[text, item] = min(new, best.get((text, item), new))
         return [(text, item, first, n, distance, size) for (text, item), (distance, first, n, size) in sorted(best.items())]
 

@@ -137,6 +137,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert len(found & {(i, i) for i in range(40)}) >= 36 and all(a == b for a, b in found)
 
 
+def test_item_at_the_start_of_a_text_without_its_first_word():
+    rnd = random.Random(6)
+    words = [f"{a}{b}" for a in WORDS for b in WORDS]
+    items = [[rnd.choice(words) for _ in range(30)] for _ in range(20)]
+    texts = [t for item in items for t in ("a clean text", " ".join(item[1:] + ["and", "more"]))]
+    found = decontamination.BenchmarkIndex(list(enumerate(map(" ".join, items))), 0.2, 0.95, 8).search(texts)
+    assert [(text, item, first, edits) for text, item, first, _, edits, _ in found] == [(2 * i + 1, i, 0, 1) for i in range(20)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The two insults are made up for the test.
     rnd = random.Random(5)
