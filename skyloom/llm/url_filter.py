@@ -5,6 +5,8 @@ known beforehand: the host of each URL and its parents, with the beginnings of i
 filter holds those of them that the first one gets wrong, a third the listed keys that the second gets
 wrong, and so on until none is left.  Membership is then exact for this corpus, and a lookup is plain
 arithmetic on a few constants, without a join.
+
+Where no rule fits, the words of the host decide: some name what a training corpus should not hold.
 """
 
 from __future__ import annotations
@@ -18,6 +20,15 @@ from skyloom.llm.common import free_names, stored
 
 #: Rules as host and beginning of the path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Runs of whole words in a host that mark it as unwanted, by what such hosts offer.  Words that are as common on
+#: other hosts (free, cheap, adult, track) stand here only with the word that makes them telling.
+UNWANTED = {
+    "gambling": ["casino", "casinos", "bets", "betting", "gambling", "jackpot", "poker", "roulette", "sportsbook"],
+    "adult": ["adult-x", "adult-video", "adult-videos", "camgirls", "escorts", "hentai", "porn", "porno", "xxx"],
+    "drugs": ["pills", "cialis", "viagra"],
+    "spam": ["spam", "link-farm", "payday-loan", "payday-loans", "replica-watches", "warez"],
+    "advertising": ["ads", "adserver", "adservers", "adtrack", "doubleclick", "popunder"],
+}
 HASHES = 3
 #: Size up to which a filter is sent to all tasks.
 MOST_BYTES = 256 << 20
@@ -39,6 +50,13 @@ def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
 
 
+def host_words(host: Column, longest: int) -> Column:
+    """All runs of up to `longest` words of a host, joined by hyphens; dots and hyphens part words."""
+    words = F.split(host, r"[.-]")
+    run = lambda n: F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, F.lit(n)), "-"))
+    return F.array_distinct(F.concat(*map(run, range(1, longest + 1))))
+
+
 def _bits(key: Column, level: int, size: int) -> list[Column]:
     return [F.pmod(F.xxhash64(F.lit(100 * level + i), key), F.lit(size)) for i in range(HASHES)]
 
@@ -86,33 +104,40 @@ def listed_by(levels: list[Level], key: Column) -> Column:
     return verdict.otherwise(len(levels) % 2 == 1)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: dict[str, list[str]] = UNWANTED) -> DataFrame:
     """Adds host, path, rule and verdict to every row with a `url`.
 
     `rules` has host, path and verdict (allow or block).  A rule fits its host and all subdomains if the
     url's path starts with the rule's; the longest wins, then the one with the longer host.  A url that
-    no rule fits, a null one included, is allowed and has a null rule.
+    no rule fits has a null rule; it is blocked if its host holds one of the `unwanted` runs of words, and
+    allowed otherwise, a null one included.
     """
+    spark = pages.sparkSession
     rules = stored(rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("n"), "verdict"), "url-rules")
     lengths = sorted(r.n for r in rules.select("n").distinct().collect())
+    listed = sorted({w for words in unwanted.values() for w in words})
+    longest = max((w.count("-") + 1 for w in listed), default=1)
     pages = pages.drop("host", "path", "rule", "verdict")
     host, path = url_parts(F.col("url"))
     (keys,) = free_names(pages, "keys")
     split = pages.withColumns({"host": host, "path": path})
-    if not lengths:
-        return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    asked = split.select("host", "path").select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
-    universe = stored(asked.distinct(), "url-keys")
-    cascades = {v: bloom_cascade(rules.where(F.col("verdict") == v).select("key").distinct(), universe) for v in ("allow", "block")}
+    candidates = {"rule": rule_keys(F.col("host"), F.col("path"), lengths) if lengths else F.array().cast("array<string>"),
+                  "word": host_words(F.col("host"), longest)}
+    asked = split.select("host", "path").select(F.explode(F.create_map(*[x for k, c in candidates.items() for x in (F.lit(k), c)])).alias("kind", "keys"))
+    universe = stored(asked.select("kind", F.explode("keys").alias("key")).distinct(), "url-keys")
+    known = {kind: universe.where(F.col("kind") == kind).select("key") for kind in candidates}
+    cascades = {v: bloom_cascade(rules.where(F.col("verdict") == v).select("key").distinct(), known["rule"]) for v in ("allow", "block")}
+    words = bloom_cascade(spark.createDataFrame([(w,) for w in listed], "key string"), known["word"])
 
     def fitting(verdict: str) -> Column:
-        listed = F.filter(keys, lambda key: listed_by(cascades[verdict], key))
-        return F.transform(listed, lambda key: F.struct(
+        found = F.filter(keys, lambda key: listed_by(cascades[verdict], key))
+        return F.transform(found, lambda key: F.struct(
             F.length(key).alias("length"), F.instr(key, "/").alias("host_length"), key.alias("key"), F.lit(verdict).alias("verdict")))
 
+    by_host = F.when(F.exists(candidates["word"], lambda key: listed_by(words, key)), "block").otherwise("allow")
     return (
-        split.withColumn(keys, rule_keys(F.col("host"), F.col("path"), lengths)).withColumn(keys, F.array_max(F.concat(*map(fitting, cascades))))
-        .withColumns({"rule": F.col(f"{keys}.key"), "verdict": F.coalesce(F.col(f"{keys}.verdict"), F.lit("allow"))}).drop(keys))
+        split.withColumn(keys, candidates["rule"]).withColumn(keys, F.array_max(F.concat(*map(fitting, cascades))))
+        .withColumns({"rule": F.col(f"{keys}.key"), "verdict": F.coalesce(F.col(f"{keys}.verdict"), by_host)}).drop(keys))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

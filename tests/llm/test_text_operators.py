@@ -113,6 +113,18 @@ def test_url_rules(spark):
                    **{i: (None, "allow") for i in (4, 5, 6, 7, 8, 9)}}
 
 
+def test_unwanted_hosts_where_no_rule_fits(spark):
+    # The hosts are made up for the test.
+    urls = {"http://m.Casino-win.example.com/a": (None, "block"), "http://www.adult-x.example.com": (None, "block"),
+            "http://adult-school.example.com/a": (None, "allow"), "http://downloads.example.com/casino": (None, "allow"),
+            "http://free-bets.example.net/en/1": ("example.net/en/", "allow"), "http://birch.example.net/a": ("net/", "block")}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
+    assert {r.url: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()} == urls
+    assert {r.url for r in url_filter.judge_urls(pages, rules.limit(0)).where("verdict = 'block'").collect()} == {
+        u for u in urls if "asino-" in u or "adult-x" in u or "bets" in u}
+
+
 def test_licence_spans(spark):
     texts = ["Intro. Released under the MIT License.", "licensed under the Apache License, version 2.0", None, "", "the license of mit"]
     got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
