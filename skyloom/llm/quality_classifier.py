@@ -73,13 +73,14 @@ class QualityModel:
 
 
 def co_train(
-    rows: DataFrame, rounds: int = 2, sure: float = 0.95,
+    rows: DataFrame, rounds: int = 2, sure: float = 0.95, iterations: int = 40,
 ) -> QualityModel:
     """Trains on rows (doc_id, text_facts, page_facts, quality); quality is null for unlabelled documents.
 
-    A fifth of the labelled documents is kept for calibration.
+    Each round judges all unlabelled documents, and every sure verdict teaches the other view.  A fifth of
+    the labelled documents is kept for calibration.
     """
-    fit = lambda data, facts: LogisticRegression(featuresCol=facts, labelCol="label", regParam=0.01, maxIter=12).fit(data)
+    fit = lambda data, facts: LogisticRegression(featuresCol=facts, labelCol="label", regParam=0.01, maxIter=iterations).fit(data)
     kept = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     known = rows.where(F.col("quality").isNotNull() & ~kept)
     taught = {v: known.withColumn("label", F.col("quality").cast("double")) for v in VIEWS}
@@ -88,7 +89,7 @@ def co_train(
         if n == rounds:
             break
         model = QualityModel(models["text"], models["page"], models["text"])
-        judged = stored(model.views(rows.where("quality is null")).drop("odds"), "pseudo-labels")
+        judged = model.views(rows.where("quality is null")).drop("odds")
         for v, other in zip(VIEWS, reversed(VIEWS), strict=True):
             score = F.col(f"{other}_score")
             new = judged.where((score > sure) | (score < 1 - sure)).withColumn("label", (score > 0.5).cast("double"))
@@ -99,23 +100,22 @@ def co_train(
     return model
 
 
-def score_quality(docs: DataFrame, pages: DataFrame, labels: DataFrame, sample: int = 4000, keep: float = 0.5) -> DataFrame:
+def quality_facts(docs: DataFrame, pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text_facts, page_facts, quality) of every document; quality is null without a label."""
+    labelled = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return stored(page_view(text_view(docs), page_tags(pages)).join(labelled, "doc_id", "left"), "quality-facts")
+
+
+def score_quality(docs: DataFrame, pages: DataFrame, labels: DataFrame, keep: float = 0.5) -> DataFrame:
     """Quality of every document: doc_id, score (0 to 1), kept (score of at least `keep`), text_score and page_score.
 
-    The classifiers learn from up to `sample` labelled and as many unlabelled documents, drawn by a hash of
-    doc_id; all documents are scored.  Null and empty texts are judged by their page and their lack of
-    words.  Without labels of both kinds there is nothing to learn from, and training fails.
+    The classifiers learn from all documents, with and without labels.  Null and empty texts are judged by
+    their page and their lack of words.  Without labels of both kinds there is nothing to learn from, and
+    training fails.
     """
-    order = F.xxhash64(F.lit(11), "doc_id")
-    labelled = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    others = docs.where("doc_id is not null").select("doc_id").distinct().join(labelled, "doc_id", "left_anti")
-    drawn = stored(labelled.orderBy(order).limit(sample).unionByName(
-        others.orderBy(order).limit(sample).withColumn("quality", F.lit(None).cast("int"))), "quality-sample")
-    tags = stored(page_tags(pages), "page-tags")
-    some = docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi").select("doc_id", "text", "lang", "source")
-    some = stored(some.dropDuplicates(["doc_id"]), "quality-texts")
-    model = co_train(stored(page_view(text_view(some), tags).join(drawn, "doc_id").coalesce(2), "quality-facts"))
-    scored = model.both.setFeaturesCol("odds").transform(model.views(page_view(text_view(docs), tags)))
+    rows = quality_facts(docs, pages, labels)
+    model = co_train(rows)
+    scored = model.both.setFeaturesCol("odds").transform(model.views(rows))
     return scored.select("doc_id", chance("probability").alias("score"), (chance("probability") >= keep).alias("kept"), "text_score", "page_score")
 
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from skyloom.llm import decontamination, licenses, line_dedup, mixing, quality_rules, sharding, simhash, toxicity, url_filter
+from skyloom.llm import decontamination, licenses, line_dedup, mixing, quality_classifier, quality_rules, sharding, simhash, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "jetty", "knoll", "ledge"]
@@ -158,6 +158,23 @@ def test_item_at_the_start_of_a_text_without_its_first_word():
     assert [(text, item, first, edits) for text, item, first, _, edits, _ in found] == [(2 * i + 1, i, 0, 1) for i in range(20)]
 
 
+def test_all_unlabelled_documents_teach_quality(spark, monkeypatch):
+    rnd, taught, train = random.Random(7), [], quality_classifier.co_train
+    good = [rnd.random() < 0.6 for _ in range(4500)]
+    texts = [" ".join(rnd.choices(WORDS[:8] if y else WORDS[4:], k=12)) for y in good]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    pages = spark.createDataFrame([(i, f"http://{'birch' if y else 'cedar'}.example.com/{i}") for i, y in enumerate(good)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(y)) for i, y in enumerate(good[:300])], "doc_id long, quality int")
+
+    def spied(rows):
+        taught.append(rows.where("quality is null").count())
+        return train(rows, rounds=1, iterations=10)
+
+    monkeypatch.setattr(quality_classifier, "co_train", spied)
+    kept = {r.doc_id: r.kept for r in quality_classifier.score_quality(docs, pages, labels).collect()}
+    assert taught == [4200] and sum(kept[i] == y for i, y in enumerate(good)) >= 0.95 * 4500
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The two insults are made up for the test.
     rnd = random.Random(5)
