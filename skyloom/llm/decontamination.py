@@ -4,7 +4,8 @@ A random walk reads a window of words: at each step a random bit of the step and
 says whether to go on to the next word or stay.  Two windows a few edits apart get back into step, so
 the words that both show are mostly the same: edit distance has become Hamming distance.  Windows that
 agree with an item at a few random steps are candidates; repeated often enough, this misses few.  An
-exact edit distance then decides.
+exact edit distance then decides.  Long items are looked for by their pieces: one piece at least has no
+more than its share of the edits.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from skyloom.llm.licenses import words_of
 
 #: Steps compared at once, items searched for at once, and characters that a task works on at once.
 SAMPLED, ITEMS, AT_ONCE = 3, 5_000, 1_000_000
+#: Words of a piece at most, and walks after which a recall counts as out of reach.
+PIECE, MOST_WALKS = 60, 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,25 +43,39 @@ def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return distance, -negative, end
 
 
+def match_near(words: np.ndarray, line: np.ndarray, at: int, edits: int, begin: int, end: int) -> tuple[int, int, int] | None:
+    """(distance, start, words) of the best match near `at` in the text from `begin` to `end`, if `edits` are enough.
+
+    What lies before and after the text is padding, and a missing word costs as much as a padded one.
+    """
+    low, high = max(begin, at - 2 * edits), min(end, at + len(words) + 2 * edits)
+    if np.isin(words, line[low:high]).sum() < len(words) - edits:
+        return None
+    distance, start, stop = edit_match(words, line[low:high])
+    return (distance, low + start, stop - start) if distance <= edits else None
+
+
 class Group:
-    """Items of about one length, with the keys of their walks."""
+    """Pieces of about one length, each with its item's number and its place there, and the keys of their walks."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], words: int, distance: float, recall: float, rng: np.random.Generator):
-        self.items, self.size = items, min(len(x) for _, x in items)
-        self.edits = [int(distance * len(x)) for _, x in items]
+    def __init__(self, items: list[tuple[np.ndarray, int, int]], words: int, distance: float, recall: float, rng: np.random.Generator):
+        self.items, self.size = items, min(len(x) for x, *_ in items)
+        self.edits = [int(distance * len(x)) for x, *_ in items]
         self.steps, self.walks, self.words = max(SAMPLED, int(1.6 * self.size)), [], words
         self.own = np.zeros(words + 1, bool)
-        self.own[np.concatenate([x for _, x in items])] = True
-        trial = [x for _, x in items[:: -(-len(items) // 60)] for _ in range(4)]
+        self.own[np.concatenate([x for x, *_ in items])] = True
+        trial = [x for x, *_ in items[:: -(-len(items) // 60)] for _ in range(4)]
         changed = [self._edit(x, int(distance * len(x)), rng) for x in trial]
         met = np.zeros(len(trial), bool)
-        while len(self.walks) < 4 or (met.mean() < recall and len(self.walks) < 64):
+        while len(self.walks) < 4 or met.mean() < recall:
+            if len(self.walks) == MOST_WALKS:
+                raise ValueError(f"{MOST_WALKS} walks find {met.mean():.2f} of the items with edits of {distance}; {recall} are wanted")
             bits = rng.integers(0, 2, (self.steps, words + 1), np.uint8)
             shown = np.sort(rng.choice(self.steps, SAMPLED, replace=False))
             self.walks.append((bits, shown, None))
             met |= self._keys(trial, -1) == self._keys(changed, -1)
         for i, (bits, shown, _) in enumerate(self.walks):
-            keys = self._keys([x for _, x in items], i)
+            keys = self._keys([x for x, *_ in items], i)
             order = np.argsort(keys)
             hint = np.zeros(1 << 16, bool)
             hint[keys >> np.uint64(48)] = True
@@ -113,10 +130,16 @@ class BenchmarkIndex:
         split = sorted(((i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= shortest), key=lambda x: (len(x[1]), x[0]))
         self.ids = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         coded = [(i, np.array([self.ids[w] for w in words], np.int32)) for i, words in split]
+        self.items, self.distance, pieces = coded, distance, []
+        for number, (_, x) in enumerate(coded):
+            n = -(-len(x) // PIECE)
+            cuts = [len(x) * k // n for k in range(n + 1)]
+            pieces += [(x[low:high], number, low) for low, high in itertools.pairwise(cuts)]
+        pieces.sort(key=lambda x: (len(x[0]), *x[1:]))
         self.groups, first = [], 0
-        for n in range(1, len(coded) + 1):
-            if n == len(coded) or len(coded[n][1]) > 1.2 * len(coded[first][1]):
-                self.groups.append(Group(coded[first:n], len(self.ids), distance, recall, rng))
+        for n in range(1, len(pieces) + 1):
+            if n == len(pieces) or len(pieces[n][0]) > 1.2 * len(pieces[first][0]):
+                self.groups.append(Group(pieces[first:n], len(self.ids), distance, recall, rng))
                 first = n
         self.room = 2 * max((len(x) for _, x in coded), default=0) + 2
 
@@ -129,22 +152,22 @@ class BenchmarkIndex:
         sizes = np.fromiter(map(len, split), np.int64)
         line[np.arange(ids.size) + np.repeat(np.arange(len(split)) * self.room, sizes)] = ids
         best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        done: dict[tuple[int, int], list[int]] = {}
         for group in self.groups:
-            done: dict[int, int] = {}
             for n, at in sorted(group.candidates(line)):
-                (item, words), edits = group.items[n], group.edits[n]
-                if at <= done.get(n, -1):
-                    continue
-                # What lies before and after the text is padding, and a missing word costs as much as a padded one.
-                text = int(np.searchsorted(starts, at, "right")) - 1
-                begin = int(starts[text])
-                low, high = max(begin, at - 2 * edits), min(begin + int(sizes[text]), at + len(words) + 2 * edits)
-                if np.isin(words, line[low:high]).sum() < len(words) - edits:
+                piece, number, offset = group.items[n]
+                item, words = self.items[number]
+                edits, text = int(self.distance * len(words)), int(np.searchsorted(starts, at, "right")) - 1
+                if any(start - 2 * edits <= at - offset <= start + edits for start in done.get((number, text), ())):
                     continue
-                distance, start, end = edit_match(words, line[low:high])
-                if distance <= edits:
-                    done[n] = low + start + edits
-                    new = (distance, low + start - begin, end - start, len(words))
+                begin, end = int(starts[text]), int(starts[text] + sizes[text])
+                found = match_near(piece, line, at, group.edits[n], begin, end)
+                if found and len(piece) < len(words):
+                    found = match_near(words, line, at - offset, edits, begin, end)
+                if found:
+                    distance, start, size = found
+                    done.setdefault((number, text), []).append(start)
+                    new = (distance, start - begin, size, len(words))
                     best[text, item] = min(new, best.get((text, item), new))
         return [(text, item, first, n, distance, size) for (text, item), (distance, first, n, size) in sorted(best.items())]
 

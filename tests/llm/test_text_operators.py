@@ -158,6 +158,21 @@ def test_item_at_the_start_of_a_text_without_its_first_word():
     assert [(text, item, first, edits) for text, item, first, _, edits, _ in found] == [(2 * i + 1, i, 0, 1) for i in range(20)]
 
 
+def test_long_items_are_found_with_edits():
+    rnd = random.Random(8)
+    words = [f"{a}{b}" for a in WORDS for b in WORDS]
+    items = [[rnd.choice(words) for _ in range(400)] for _ in range(30)]
+    texts = []
+    for item in items:
+        changed = list(item)
+        for _ in range(78):
+            at, kind = rnd.randrange(len(changed)), rnd.randrange(3)
+            changed[at:at + (kind != 1)] = [] if kind == 2 else ["other"]
+        texts.append(" ".join(changed))
+    found = decontamination.BenchmarkIndex(list(enumerate(map(" ".join, items))), 0.2, 0.95, 8).search(texts)
+    assert all(text == item for text, item, *_ in found) and len(found) >= 0.95 * 30
+
+
 def test_all_unlabelled_documents_teach_quality(spark, monkeypatch):
     rnd, taught, train = random.Random(7), [], quality_classifier.co_train
     good = [rnd.random() < 0.6 for _ in range(4500)]
