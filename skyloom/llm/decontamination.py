@@ -11,6 +11,7 @@ more than its share of the edits.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,15 @@ SAMPLED, ITEMS, AT_ONCE = 3, 5_000, 1_000_000
 #: Words of a piece at most, and walks after which a recall counts as out of reach.
 PIECE, MOST_WALKS = 60, 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, kana, Chinese), or their punctuation.
+SPACELESS = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words of a text; in scripts without spaces, each letter counts as one."""
+    return words_of(text if text is None or text.isascii() else SPACELESS.sub(r" \1 ", text))
 
 
 def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -127,11 +137,20 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]], distance: float, recall: float, shortest: int, seed: int = 5):
         rng = np.random.default_rng(seed)
-        split = sorted(((i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= shortest), key=lambda x: (len(x[1]), x[0]))
+        split = sorted(((i, w) for i, w in ((i, split_words(t)) for i, t in items) if w), key=lambda x: (len(x[1]), x[0]))
         self.ids = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         coded = [(i, np.array([self.ids[w] for w in words], np.int32)) for i, words in split]
+        # Short items by length: their first words, and the items under the bytes of all words.
+        self.short: dict[int, tuple[np.ndarray, dict[bytes, list[int]]]] = {}
+        for item, x in coded:
+            if len(x) < shortest:
+                firsts, same = self.short.setdefault(len(x), (np.zeros(len(self.ids) + 1, bool), {}))
+                firsts[x[0]] = True
+                same.setdefault(x.tobytes(), []).append(item)
         self.items, self.distance, pieces = coded, distance, []
         for number, (_, x) in enumerate(coded):
+            if len(x) < shortest:
+                continue
             n = -(-len(x) // PIECE)
             cuts = [len(x) * k // n for k in range(n + 1)]
             pieces += [(x[low:high], number, low) for low, high in itertools.pairwise(cuts)]
@@ -145,13 +164,19 @@ class BenchmarkIndex:
 
     def search(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int, int]]:
         """(text, item, first word, words, distance, item's words) of every item found, at its best place in each text."""
-        split = [words_of(t) for t in texts]
+        split = [split_words(t) for t in texts]
         starts = np.cumsum([0, *(len(w) + self.room for w in split)])
         line = np.zeros(starts[-1] + self.room, np.int32)
         ids = np.fromiter(map(self.ids.get, itertools.chain.from_iterable(split), itertools.repeat(0)), np.int32)
         sizes = np.fromiter(map(len, split), np.int64)
         line[np.arange(ids.size) + np.repeat(np.arange(len(split)) * self.room, sizes)] = ids
         best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for n, (firsts, same) in self.short.items():
+            for at in np.flatnonzero(firsts[line]).tolist():
+                for item in same.get(line[at:at + n].tobytes(), ()):
+                    text = int(np.searchsorted(starts, at, "right")) - 1
+                    new = (0, at - int(starts[text]), n, n)
+                    best[text, item] = min(new, best.get((text, item), new))
         done: dict[tuple[int, int], list[int]] = {}
         for group in self.groups:
             for n, at in sorted(group.candidates(line)):
@@ -179,8 +204,9 @@ def find_benchmark_items(
 
     An item counts as found where at most `distance` times its words are changed, added or missing;
     `recall` is the share of items with that many random edits that the search is to find (exact copies
-    are always found).  Case and punctuation don't matter.  Items of fewer than `shortest` words are
-    common phrases and are not searched for, nor are null ones; null and empty documents hold none.
+    are always found).  Case and punctuation don't matter.  Items of fewer than `shortest` words
+    are found as exact copies only, null ones and those without words not at all; null and empty documents
+    hold none.  In scripts without spaces between words, each letter counts as a word.
     Items are a stated query set and are searched for in blocks, each against all documents.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()

@@ -173,6 +173,13 @@ def test_long_items_are_found_with_edits():
     assert all(text == item for text, item, *_ in found) and len(found) >= 0.95 * 30
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = ["Amber birch, cedar", "birch", "", "山の上に古い城があります。", "!?"]
+    texts = ["the amber birch cedar", "amber birch and cedar", "cedar", "昔、山の上に古い城がありました", "山の上に古い城があります", "城", None]
+    found = decontamination.BenchmarkIndex(list(enumerate(items)), 0.2, 0.95, 8).search(texts)
+    assert [x[:5] for x in found] == [(0, 0, 1, 3, 0), (0, 1, 2, 1, 0), (1, 1, 1, 1, 0), (3, 3, 1, 11, 1), (4, 3, 0, 12, 0)]
+
+
 def test_all_unlabelled_documents_teach_quality(spark, monkeypatch):
     rnd, taught, train = random.Random(7), [], quality_classifier.co_train
     good = [rnd.random() < 0.6 for _ in range(4500)]
