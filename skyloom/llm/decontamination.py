@@ -32,10 +32,15 @@ SPACELESS = re.compile(
     "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
     "\U00020000-\U0003ffff])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
+#: Bytes that no such letter starts with; a text of these only is left as it is.
+OTHERS = bytes(b for b in range(256) if b < 0xE0 or b == 0xE2)
+
 
 def split_words(text: str | None) -> list[bytes]:
     """Words of a text; in scripts without spaces, each letter counts as one."""
-    return words_of(text if text is None or text.isascii() else SPACELESS.sub(r" \1 ", text))
+    if text and not text.isascii() and text.encode("utf-8", "replace").translate(None, OTHERS):
+        text = SPACELESS.sub(r" \1 ", text)
+    return words_of(text)
 
 
 def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
