@@ -24,6 +24,7 @@ from skyloom.functions.chunks import (
     sub_chunks_in_sub_stripe,
     sub_stripe,
 )
+from skyloom.functions.columns import once
 from skyloom.functions.htm import cell_vertices, to_ra_decl
 from skyloom.layout import DEFAULT_BOX, DEFAULT_LAYOUT, Layout
 
@@ -104,8 +105,7 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     n = chunks_in_stripe(s, layout)
     m = sub_chunks_in_sub_stripe(j, layout)
     home_g = column_in_sub_stripe(r, n * m)
-    x = df.select(*base, r.alias("_ra"), F.col(decl).alias("_decl"), j.alias("_j"), home_g.alias("_g"),
-                  (n * m).alias("_nm"))
+    x = once(df.select(*base), {"_ra": r, "_decl": F.col(decl), "_j": j, "_g": home_g, "_nm": n * m})
     # Only rows within the margin of their own sub-chunk's edges can fall in another grown
     # box; interior rows (most of them) are dropped before any candidate is generated.
     home_lo = F.lit(-90.0) + F.col("_j").cast("double") * F.lit(h)
@@ -130,7 +130,7 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     alpha = overlap_alpha_column(j2, rho, layout)
     lat_lo = F.lit(-90.0) + j2.cast("double") * F.lit(h)
     lat_hi = F.lit(-90.0) + (j2 + 1).cast("double") * F.lit(h)
-    x = x.withColumns({"_n2": n2, "_m2": m2, "_alpha": alpha, "_lat_lo": lat_lo, "_lat_hi": lat_hi})
+    x = once(x, {"_n2": n2, "_m2": m2, "_alpha": alpha, "_lat_lo": lat_lo, "_lat_hi": lat_hi})
     x = x.where((F.col("_decl") >= F.col("_lat_lo") - F.lit(rho)) & (F.col("_decl") <= F.col("_lat_hi") + F.lit(rho)))
     nm = F.col("_n2") * F.col("_m2")
     width = F.lit(360.0) / nm.cast("double")
@@ -145,7 +145,7 @@ def overlap_rows(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, radius: float |
     box_w = F.lit(360.0) / nm.cast("double") + F.lit(2.0) * F.col("_alpha")
     inside_lon = (F.col("_alpha") < 0) | (box_w >= 360.0) | (F.pmod(F.col("_ra") - box_lo, F.lit(360.0)) <= box_w)
     not_home = (F.col("_j2") != F.col("_j")) | (g2 != F.col("_g"))
-    x = x.where(inside_lon & not_home)
+    x = once(x, {"_inside": inside_lon & not_home}).where("_inside")
     chunk = F.lit(2 * layout.num_stripes) * s2 + (g2 / F.col("_m2")).cast("int")
     sub = (F.col("_j2") % F.lit(U)) * F.lit(max_sub_chunks(layout)) + g2 % F.col("_m2")
     return x.select(*base, chunk.cast("int").alias("chunkId"), sub.cast("int").alias("subChunkId"))
@@ -277,8 +277,8 @@ def cells_meeting_chunks(spark: SparkSession, chunks: DataFrame, layout: Layout
     )
     x = x.withColumns({"_n": n, "_alpha": alpha})
     width = F.lit(360.0) / F.col("_n").cast("double")
-    lo = F.floor((F.col("ra") - F.col("_alpha")) / width).cast("int") - 1
-    hi = F.floor((F.col("ra") + F.col("_alpha")) / width).cast("int") + 1
+    lo = F.floor((F.col("ra") - F.col("_alpha")) / width - F.lit(1e-9)).cast("int")
+    hi = F.floor((F.col("ra") + F.col("_alpha")) / width + F.lit(1e-9)).cast("int")
     ks = F.when((F.col("_alpha") < 0) | (hi - lo + 1 >= F.col("_n")), F.sequence(F.lit(0), F.col("_n") - 1)) \
         .otherwise(F.transform(F.sequence(lo, hi), lambda k: F.pmod(k, F.col("_n"))))
     x = x.withColumn("k", F.explode(F.array_distinct(ks)))

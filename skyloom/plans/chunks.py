@@ -9,6 +9,7 @@ from skyloom.layout import DEFAULT_BOX, DEFAULT_LAYOUT, Layout
 from skyloom.operators import chunking as ch
 from skyloom.operators import duplicate as dup
 from skyloom.operators import footprint as fp
+from skyloom.operators import generation as gen
 from skyloom.operators import search
 from skyloom.operators.integrity import chunk_fingerprints as _fingerprints
 from skyloom.plans.common import store, stored_selection, table
@@ -59,16 +60,17 @@ def duplicate_sky_children(spark: SparkSession, root: str, box=DEFAULT_BOX) -> D
 def duplicate_sky_sources(spark: SparkSession, root: str, box=DEFAULT_BOX) -> DataFrame:
     """Source rows replicated with their objects; every copy has an id of its own and its object copy's id.
 
-    All Source columns are stored per stripe of chunks; the keys, exposure and flux are returned.
+    All Source columns are stored per chunk; the keys, exposure and flux are returned.
     """
+    from skyloom.plans.catalog import SOURCE_POSITIONS, SOURCE_STORED
     from skyloom.plans.extracts import source_extract
 
     _, selected = stored_selection(spark, root)
     objects = store(dup.index_objects(table(spark, root, "deep_source")), "indexed_objects")
-    copies = dup.duplicate_children(
-        source_extract(spark, root, selected), None, ch.chunks_in_box(spark, box), "objectId", indexed=objects, own_key="id",
-        moved=[("coord_ra", "coord_decl"), ("cluster_coord_ra", "cluster_coord_decl")])
-    path = st.write_stripes(copies, new_location(spark, "source_copies"), "id")
+    rows = store(gen.numbered(dup.attach_children(source_extract(spark, root, selected), objects, "objectId", own_key="id")), "source_rows")
+    places = store(gen.cell_places(objects, ch.chunks_in_box(spark, box)), "places")
+    path = gen.write_copies(places, rows, new_location(spark, "source_copies"), moved=SOURCE_POSITIONS,
+                            finish=lambda copies: dup.child_copies(copies, "objectId", SOURCE_STORED, "id"))
     return spark.read.parquet(path).select(
         "id", "sourceId", "objectId", "exposure_id", "exposure_filter_id", "flux_psf", "flux_psf_err", "chunkId", "subChunkId")
 
