@@ -9,6 +9,7 @@ most pairs before the words themselves are compared.  Lines with equal words are
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from skyloom.llm.common import WORD, documents, free_names, own_columns, stored
 
-#: Word counts are kept for this many groups of words; they only order words, so groups need not be pure.
-RANKS = 1 << 14
+#: Word counts are kept for 2^18 groups of words; they only order words, so groups need not be pure.
+GROUP_BITS = 18
 #: Rows up to which the lines to compare are sent to all tasks instead of being shuffled.
 SMALL = 1_000_000
 #: Lines that share a rare word are all compared with each other up to this number.
@@ -36,22 +37,29 @@ def with_words(line: Column, body: Callable[[Column], Column]) -> Column:
     return F.inline(F.transform(F.array(line_words(line)), body))
 
 
-def _rank(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 50).cast("int")
+def _group(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - GROUP_BITS).cast("int")
 
 
-def by_rarity(words: Column, ranks: Column) -> Column:
-    """Words as numbers that sort by rarity: 15 bits of rank above 48 bits of hash."""
-    return F.sort_array(F.transform(
-        words, lambda w: F.shiftleft(F.get(ranks, _rank(w)), 48).bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))))
+def rarity_levels(counts: dict[int, int]) -> bytes:
+    """A byte for each group of words: 0 for words of at most one line, then 4 levels for each doubling of the count."""
+    levels = bytearray(1 << GROUP_BITS)
+    for group, count in counts.items():
+        levels[group] = min(127, round(4 * math.log2(count)))
+    return bytes(levels)
 
 
-def bitmap(words: Column, part: int) -> Column:
-    """One of the four parts of a map of 256 bits, of which each word sets the one that its hash names."""
+def by_rarity(words: Column, levels: Column) -> Column:
+    """Words as numbers that sort by rarity: the level of a word above 56 bits of its hash."""
+    level = lambda w: F.ascii(F.substring(levels, _group(w) + 1, F.lit(1)).cast("string")).cast("long")
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(level(w), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))))
+
+
+def bitmap(words: Column) -> Column:
+    """A map of 64 bits, of which each word sets the one that its hash names."""
     one, rest = F.lit(1).cast("long"), F.lit(63).cast("long")
-    here = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3).cast("long")) == part
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(here(w), bits.bitwiseOR(
-        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int")))).otherwise(bits))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int"))))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -71,32 +79,30 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.size(w).alias("n"), F.xxhash64(w).alias("words"), w.alias("each")))),
         "line-sets")
     place = F.struct("doc_id", "line_no")
-    counts = marked.select(F.explode("each").alias("w")).groupBy(_rank(F.col("w")).alias("g")).count().collect()
-    ranks = [0] * RANKS
-    for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r.g))):
-        ranks[row.g] = rank
-    order = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+    counts = marked.select(F.explode("each").alias("w")).groupBy(_group(F.col("w")).alias("g")).count().collect()
+    levels = F.lit(rarity_levels({r.g: r["count"] for r in counts}))
     kept = F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1
-    maps = [f"map{i}" for i in range(4)]
     sets = marked.where("n > 0").select(
-        "words", "n", place.alias("place"), F.slice(by_rarity(F.col("each"), order), F.lit(1), kept).alias("rarest"),
-        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)])
+        "words", "n", place.alias("place"), F.slice(by_rarity(F.col("each"), levels), F.lit(1), kept).alias("rarest"),
+        bitmap(F.col("each")).alias("map"))
     firsts = stored(sets.groupBy("words").agg(
-        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", *maps)]), "line-firsts")
+        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", "map")]), "line-firsts")
 
     # Sets that can only match equal sets have been settled by grouping.
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     long = firsts.where(F.col("n") >= shortest)
-    heads = long.select("words", "n", "first", *maps, F.posexplode("rarest").alias("at", "word"))
+    heads = long.select("words", "n", "first", "map", F.posexplode("rarest").alias("at", "word"))
+    # A word of one line alone leads to no other line.
+    heads = heads.where(F.shiftright("word", 56) > 0)
     common = stored(heads.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
 
     def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
         """Pairs that share a word and may be similar enough, the earlier line first."""
-        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", *maps)])
+        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", "map")])
                 for df, s in ((early, "a"), (late, "b")))
         shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
         # Each bit that only one line has stands for at least one word that the other lacks.
-        lacks = lambda x, y: sum(F.bit_count(F.col(f"{m}_{x}").bitwiseAND(F.bitwise_not(f"{m}_{y}"))) for m in maps)
+        lacks = lambda x, y: F.bit_count(F.col(f"map_{x}").bitwiseAND(F.bitwise_not(f"map_{y}")))
         return a.join(b, "word").where(
             (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
@@ -120,7 +126,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # the near copies; only the others are compared with all lines that have the word.
     crowded, rest = (heads.join(common, "word", how) for how in ("left_semi", "left_anti"))
     few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
-        F.min(F.struct("first", "words", "n", "at", *maps)).alias("one")).select("word", "one.*")
+        F.min(F.struct("first", "words", "n", "at", "map")).alias("one")).select("word", "one.*")
     soon = stored(matched(candidates(few, crowded)), "line-matches")
     open_pairs = candidates(rest, rest).unionByName(candidates(crowded, crowded.join(soon, "words", "left_anti")))
     late = soon.unionByName(matched(open_pairs.join(soon.withColumnRenamed("words", "late"), "late", "left_anti")))

@@ -82,6 +82,11 @@ def test_mix_meets_targets(docs):
     assert (mixing.split_quotas(quotas, 5, np.random.default_rng(1)).sum(0) == quotas).all()
 
 
+def test_rarity_levels_rise_with_the_count():
+    levels = line_dedup.rarity_levels({0: 1, 1: 2, 2: 3, 3: 5000, 4: 10**7, 5: 10**12})
+    assert list(levels[:7]) == [*sorted(set(levels[:6])), 0] and levels[0] == 0
+
+
 @pytest.mark.parametrize("common", [line_dedup.COMMON, 2])
 def test_repeated_lines_equal_all_pairs(docs, monkeypatch, common):
     monkeypatch.setattr(line_dedup, "COMMON", common)
