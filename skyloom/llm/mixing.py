@@ -138,19 +138,22 @@ def mix_plan(
                                        "extra array<long>, drawn array<int>")
 
 
-def allot(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
-    """Adds to each document its source's source_size and target, and mix_shards: a shard for each copy taken."""
-    own, at = free_names(docs, "own_source", "place")
-    plan = plan.withColumnRenamed("source", own)
-    block = (F.col(at) * F.col("blocks") / F.lit(PLACES)).cast("long")
-    copies = F.col("passes") + ((F.col(at) < F.col("cut")) | F.array_contains("extra", F.col(at))).cast("int")
-    shards = F.transform(F.sequence(F.lit(1), copies), lambda i: F.get("drawn", ((i - 1) * F.col("blocks") + block).cast("int")))
-    return (
-        docs.drop("source_size", "target", "mix_shards").withColumn(at, place(seed))
-        .join(plan, F.col("source").eqNullSafe(F.col(own)))
-        .withColumn("mix_shards", F.when(copies > 0, shards).otherwise(F.array().cast("array<int>")))
-        .select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("source_size", "target", "mix_shards")],
-                "source_size", "target", "mix_shards"))
+def allot(docs: DataFrame, plan: DataFrame, into: str, seed: int = 7) -> DataFrame:
+    """Adds to each document the struct `into`: its source's source_size and target, and mix_shards, a shard for
+    each copy taken.
+
+    The plan has a row for each source, so it is sent to the documents, which stay where they are.
+    """
+    own, facts, at = free_names(docs, "own_source", "source_plan", "place")
+    plan = plan.select(F.col("source").alias(own), F.struct("*").alias(facts))
+    of = lambda name: F.col(facts)[name]
+    block = (F.col(at) * of("blocks") / F.lit(PLACES)).cast("long")
+    copies = of("passes") + ((F.col(at) < of("cut")) | F.array_contains(of("extra"), F.col(at))).cast("int")
+    shards = F.transform(F.sequence(F.lit(1), copies), lambda i: F.get(of("drawn"), ((i - 1) * of("blocks") + block).cast("int")))
+    taken = F.struct(of("source_size").alias("source_size"), of("target").alias("target"),
+                     F.when(copies > 0, shards).otherwise(F.array().cast("array<int>")).alias("mix_shards"))
+    joined = docs.withColumn(at, place(seed)).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col(own)))
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], taken.alias(into))
 
 
 def sized(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -168,9 +171,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rows that share a doc_id are taken together; an empty table stays empty.  Reruns agree.
     """
     plan = mix_plan(sized(docs), weights, share, most, shards)
-    shard, order = free_names(docs, "mix_shard", "mix_order")
-    taken = allot(docs, plan).withColumn("mix_shards", F.transform("mix_shards", lambda s, i: F.struct(s.alias("s"), i.alias("i"))))
-    rows = taken.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("mix_shards").alias(shard))
+    mix, shard, order = free_names(docs, "mix", "mix_shard", "mix_order")
+    copies = F.transform(F.col(mix)["mix_shards"], lambda s, i: F.struct(s.alias("s"), i.alias("i")))
+    rows = allot(docs, plan, mix).select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(copies).alias(shard))
     mixed = rows.withColumn(order, F.xxhash64(F.lit(1), "doc_id", f"{shard}.i")).repartition(shards, F.col(f"{shard}.s"))
     return own_columns(mixed.sortWithinPartitions(f"{shard}.s", order), docs.columns)
 
@@ -179,5 +182,5 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of all words takes from every document, sources weighing 3, 1, 2 in turn."""
     rows = sized(documents(spark, folder))
     plan = mix_plan(rows, weights=(3, 1, 2), share=1.5, most=2.0)
-    return allot(rows, plan).select(
+    return allot(rows, plan, "mix").select("doc_id", "size", "mix.*").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("mix_shards")).alias("taken"), "mix_shards")
