@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,6 +53,11 @@ def settle(ranges: Iterable[tuple[int, int, int, int]], shards: int, nodes: int,
     return found
 
 
+def stride(rows: int) -> int:
+    """A step that reaches each of `rows` places once and puts neighbours far apart."""
+    return next((step for step in range(int(rows * 0.618), 1, -1) if math.gcd(step, rows) == 1), 1)
+
+
 def assign_shards(
     docs: DataFrame, shards: int, size: Column, key: Column, nodes: int = 64, slack: float = 0.002, parts: int = 256,
 ) -> DataFrame:
@@ -64,7 +70,7 @@ def assign_shards(
     are replaced.  An empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
-    cell, part, first, split, load = free_names(docs, "cell", "part", "first", "split", "load")
+    cell, part, first, split, load, total, step = free_names(docs, "cell", "part", "first", "split", "load", "total", "step")
     placed = docs.withColumns({
         cell: F.shiftrightunsigned(F.coalesce(key, F.lit(0)), 64 - RANGE_BITS),
         load: F.coalesce(size.cast("long"), F.lit(0))})
@@ -76,12 +82,18 @@ def assign_shards(
     placed = placed.join(F.broadcast(heavy), cell, "left").withColumn(
         part, F.pmod(F.xxhash64("doc_id"), F.coalesce(split, F.lit(1))))
     ranges = placed.groupBy(cell, part).agg(F.sum(load), F.count("*")).collect()
+    found, held = settle(ranges, shards, nodes, slack), {(r[0], r[1]): r[3] for r in ranges}
+    rows: dict[int, int] = {}
+    for at, piece, shard, _ in found:
+        rows[shard] = rows.get(shard, 0) + held[at, piece]
     table = spark.createDataFrame(
-        settle(ranges, shards, nodes, slack), f"`{cell}` long, `{part}` long, shard int, `{first}` long")
+        [(*f, rows[f[2]], stride(rows[f[2]])) for f in found],
+        f"`{cell}` long, `{part}` long, shard int, `{first}` long, `{total}` long, `{step}` long")
     order = Window.partitionBy(cell, part).orderBy(F.xxhash64("doc_id"), "doc_id")
     return (
         placed.join(F.broadcast(table), [cell, part])
-        .withColumn("slot", F.col(first) + F.row_number().over(order) - 1)
+        # Copies of a text lie in one range, so slots are permuted to keep them apart.
+        .withColumn("slot", (F.col(first) + F.row_number().over(order) - 1) * F.col(step) % F.col(total))
         .select(*[F.col(f"`{c}`") for c in docs.columns], "shard", "slot"))
 
 
