@@ -55,11 +55,12 @@ def by_rarity(words: Column, levels: Column) -> Column:
     return F.sort_array(F.transform(words, lambda w: F.shiftleft(level(w), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))))
 
 
-def bitmap(words: Column) -> Column:
-    """A map of 64 bits, of which each word sets the one that its hash names."""
+def bitmap(words: Column, part: int) -> Column:
+    """One of the four parts of a map of 256 bits, of which each word sets the one that its hash names."""
     one, rest = F.lit(1).cast("long"), F.lit(63).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
-        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int"))))
+    here = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3).cast("long")) == part
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(here(w), bits.bitwiseOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int")))).otherwise(bits))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -82,27 +83,28 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     counts = marked.select(F.explode("each").alias("w")).groupBy(_group(F.col("w")).alias("g")).count().collect()
     levels = F.lit(rarity_levels({r.g: r["count"] for r in counts}))
     kept = F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1
+    maps = [f"map{i}" for i in range(4)]
     sets = marked.where("n > 0").select(
         "words", "n", place.alias("place"), F.slice(by_rarity(F.col("each"), levels), F.lit(1), kept).alias("rarest"),
-        bitmap(F.col("each")).alias("map"))
+        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)])
     firsts = stored(sets.groupBy("words").agg(
-        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", "map")]), "line-firsts")
+        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", *maps)]), "line-firsts")
 
     # Sets that can only match equal sets have been settled by grouping.
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     long = firsts.where(F.col("n") >= shortest)
-    heads = long.select("words", "n", "first", "map", F.posexplode("rarest").alias("at", "word"))
+    heads = long.select("words", "n", "first", *maps, F.posexplode("rarest").alias("at", "word"))
     # A word of one line alone leads to no other line.
     heads = heads.where(F.shiftright("word", 56) > 0)
     common = stored(heads.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
 
     def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
         """Pairs that share a word and may be similar enough, the earlier line first."""
-        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", "map")])
+        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", *maps)])
                 for df, s in ((early, "a"), (late, "b")))
         shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
         # Each bit that only one line has stands for at least one word that the other lacks.
-        lacks = lambda x, y: F.bit_count(F.col(f"map_{x}").bitwiseAND(F.bitwise_not(f"map_{y}")))
+        lacks = lambda x, y: sum(F.bit_count(F.col(f"{m}_{x}").bitwiseAND(F.bitwise_not(f"{m}_{y}"))) for m in maps)
         return a.join(b, "word").where(
             (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
@@ -126,7 +128,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # the near copies; only the others are compared with all lines that have the word.
     crowded, rest = (heads.join(common, "word", how) for how in ("left_semi", "left_anti"))
     few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
-        F.min(F.struct("first", "words", "n", "at", "map")).alias("one")).select("word", "one.*")
+        F.min(F.struct("first", "words", "n", "at", *maps)).alias("one")).select("word", "one.*")
     soon = stored(matched(candidates(few, crowded)), "line-matches")
     open_pairs = candidates(rest, rest).unionByName(candidates(crowded, crowded.join(soon, "words", "left_anti")))
     late = soon.unionByName(matched(open_pairs.join(soon.withColumnRenamed("words", "late"), "late", "left_anti")))
@@ -139,11 +141,11 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents without the lines that `find_repeated_lines` finds; columns and rows stay."""
-    (gone,) = free_names(docs, "gone")
+    gone, gone_id = free_names(docs, "gone", "gone_id")
     found = find_repeated_lines(docs, similarity).where(F.size("removed_lines") > 0).select(
-        F.col("doc_id").alias(f"{gone}_id"), F.col("removed_lines").alias(gone))
+        F.col("doc_id").alias(gone_id), F.col("removed_lines").alias(gone))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(f"{gone}_id")), "left")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(gone_id)), "left")
     return own_columns(joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest)), docs.columns)
 
 
