@@ -110,10 +110,13 @@ def score_quality(docs: DataFrame, pages: DataFrame, labels: DataFrame, keep: fl
     """Quality of every document: doc_id, score (0 to 1), kept (score of at least `keep`), text_score and page_score.
 
     The classifiers learn from all documents, with and without labels.  Null and empty texts are judged by
-    their page and their lack of words.  Without labels of both kinds there is nothing to learn from, and
-    training fails.
+    their page and their lack of words.  An empty table gives no rows.  Without labels of both kinds there is
+    nothing to learn from, and training fails.
     """
     rows = quality_facts(docs, pages, labels)
+    if rows.isEmpty():
+        return rows.select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("score", "double"), ("kept", "boolean"), ("text_score", "double"), ("page_score", "double"))])
     model = co_train(rows)
     scored = model.both.setFeaturesCol("odds").transform(model.views(rows))
     return scored.select("doc_id", chance("probability").alias("score"), (chance("probability") >= keep).alias("kept"), "text_score", "page_score")

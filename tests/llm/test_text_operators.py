@@ -72,7 +72,7 @@ def test_mix_meets_targets(docs):
     rows = mixing.sized(docs)
     plan = mixing.mix_plan(rows, (3, 1, 2), shards=3)
     taken, aims = Counter(), {}
-    for r in mixing.allot(rows, plan).collect():
+    for r in mixing.allot(rows, plan, "mix").select("doc_id", "source", "size", "mix.*").collect():
         assert len(r.mix_shards) <= 2 and all(0 <= s < 3 for s in r.mix_shards)
         taken[r.source] += r.size * len(r.mix_shards)
         aims[r.source] = r.target
@@ -223,3 +223,37 @@ def test_empty_tables(spark):
     assert line_dedup.find_repeated_lines(empty).count() == 0
     assert quality_rules.judge_quality(empty).count() == 0
     assert licenses.scan_licenses(empty).count() == 0
+
+
+def test_mixing_keeps_columns_and_leaves_texts_where_they_are(docs):
+    names = ["target", "extra", "blocks", "cut", "passes", "drawn", "mix", "place", "source_size", "mix_shards", "own_source"]
+    wide = docs.withColumns({name: F.concat(F.lit(f"{name} "), F.col("doc_id")) for name in names})
+    mixed = mixing.mix_sources(wide)
+    rows = mixed.collect()
+    assert mixed.columns == wide.columns and rows
+    assert all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(source" not in plan
+
+
+def test_copies_of_a_text_get_slots_far_apart(spark):
+    rows = [(i, f"text {i // 2}") for i in range(4000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    slots = defaultdict(list)
+    for r in placed:
+        slots[r.text].append((r.shard, r.slot))
+    together = [abs(a[1] - b[1]) for a, b in slots.values() if a[0] == b[0]]
+    assert len(together) > 1000 and sum(gap < 10 for gap in together) < len(together) / 50
+    for shard in range(4):
+        assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
+
+
+def test_no_documents_give_no_quality_scores(spark, docs):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality_classifier.score_quality(docs.where("false"), pages, labels).collect() == []
+
+
+def test_a_column_named_like_the_join_key_is_kept(docs):
+    kept = line_dedup.drop_repeated_lines(docs.withColumn("gone_id", F.lit("own")))
+    assert kept.columns == [*docs.columns, "gone_id"] and kept.where("gone_id = 'own'").count() == docs.count()
