@@ -144,6 +144,18 @@ def load_warnings(spark: SparkSession, root: str) -> DataFrame:
     return tsv.load_warnings(table(spark, root, "object_dump_lines"))
 
 
+def ingest_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of the good lines of Object dump files at `path`, with their file and line number."""
+    lines = tsv.read_lines(spark, path)
+    store(tsv.load_warnings(lines), "object_load_warnings")
+    return tsv.parse_lines(lines)
+
+
+def reload_object_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Dumps the Object extract to TSV files and loads these back, to show that nothing is lost on the way."""
+    return ingest_dump_files(spark, tsv.write_tsv(object_extract(spark, root), new_location(spark, "object_dump"), OBJECT_EXTRACT))
+
+
 def tsv_export(spark: SparkSession, root: str, dialect: str = "dump") -> DataFrame:
     """Object extract rows as dump-dialect lines, also written as text files."""
     rows = object_extract(spark, root)

@@ -9,7 +9,7 @@ reason and the first offending field rather than silently becoming nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StructType
 
@@ -94,6 +94,23 @@ def judge_lines(
     return df.withColumn("reason", reason).withColumn("field", field).drop("_chk")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) of all text files at `path`; numbers start at 1 in each file.
+
+    Large files are read in splits by several tasks.  Lines are numbered within their split, and the counts of
+    the splits before it, of which there is one row for each, give the number of its first line.  Only line
+    feeds end a line, so a carriage return stays for `judge_lines` to see.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"))
+    splits = lines.groupBy("file", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["file", "split"]).select(
+        F.element_at(F.split("file", "/"), -1).alias("file_name"), (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
 def typed_rows(
     judged: DataFrame,
     schema: StructType = OBJECT_EXTRACT,

@@ -74,3 +74,28 @@ def test_write_tsv_keeps_flag_bytes(spark, tmp_path):
     tsv.write_tsv(df, path, OBJECT_EXTRACT)
     text = spark.read.text(path).first().value
     assert text.endswith("\t\x01") and text.count("NULL") == 28 and len(text.split("\t")) == len(names(OBJECT_EXTRACT))
+
+
+def test_lines_keep_their_numbers_in_files_of_many_splits(spark, tmp_path):
+    # Made-up lines of uneven length, some of them empty or with a carriage return.
+    texts = {f"dump-{n}.tsv": [f"{i}" + "x" * (i * 7 % 90) + "\r" * (i % 5 == 0) if i % 11 else "" for i in range(n)] for n in (1, 40, 3000)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines), newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = tsv.read_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r.file_name, r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
+def test_a_dump_reads_back_to_the_same_rows(spark, data_dir):
+    from skyloom.plans import extracts
+
+    root = f"{data_dir}/sf0.001"
+    finite = lambda rows: sorted(tuple(None if isinstance(v, float) and v != v else v for v in r) for r in rows)
+    back = extracts.reload_object_dump(spark, root).select(*names(OBJECT_EXTRACT)).collect()
+    assert back and finite(back) == finite(extracts.object_extract(spark, root).select(*names(OBJECT_EXTRACT)).collect())
