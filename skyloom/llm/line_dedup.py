@@ -3,7 +3,8 @@
 Two lines match if they share enough of their words (Jaccard similarity).  With the words of each line in
 one order, rare ones first, two matching lines must share a word among their first few.  So only those
 words are joined on.  How many words lines have, and where in them the shared word stands, rule out
-most pairs before the words themselves are compared.  Lines with equal words are settled by grouping.
+most pairs before the words themselves are compared, and so does a 64-bit sketch of each set.  Lines with
+equal words are settled by grouping.
 """
 
 from __future__ import annotations
@@ -55,12 +56,14 @@ def by_rarity(words: Column, levels: Column) -> Column:
     return F.sort_array(F.transform(words, lambda w: F.shiftleft(level(w), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))))
 
 
-def bitmap(words: Column, part: int) -> Column:
-    """One of the four parts of a map of 256 bits, of which each word sets the one that its hash names."""
-    one, rest = F.lit(1).cast("long"), F.lit(63).cast("long")
-    here = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3).cast("long")) == part
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: F.when(here(w), bits.bitwiseOR(
-        F.call_function("shiftleft", one, w.bitwiseAND(rest).cast("int")))).otherwise(bits))
+def parity(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of words fall on it.
+
+    Two sets differ in at least as many words as their parities differ in bits.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63).cast("long")).cast("int"))))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -75,65 +78,68 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     least `similarity` of all different words of both are in both.  Lines without words never match.
     Rows with one doc_id count as one document whose lines may stand in the same place.
     """
+    place = F.struct("doc_id", "line_no")
+    each = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    counts = docs.select(each.alias("w")).groupBy(_group(F.xxhash64("w")).alias("g")).count().collect()
+    levels = F.lit(rarity_levels({r.g: r["count"] for r in counts}))
+    kept = lambda w: F.size(w) - F.ceil(F.lit(similarity) * F.size(w) - 1e-9).cast("int") + 1
     marked = stored(
         split_lines(docs).select("doc_id", "line_no", with_words(F.col("line"), lambda w: F.struct(
-            F.size(w).alias("n"), F.xxhash64(w).alias("words"), w.alias("each")))),
+            F.size(w).alias("n"), F.xxhash64(w).alias("words"), parity(w).alias("odd"),
+            F.slice(by_rarity(w, levels), F.lit(1), kept(w)).alias("rarest")))),
         "line-sets")
-    place = F.struct("doc_id", "line_no")
-    counts = marked.select(F.explode("each").alias("w")).groupBy(_group(F.col("w")).alias("g")).count().collect()
-    levels = F.lit(rarity_levels({r.g: r["count"] for r in counts}))
-    kept = F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1
-    maps = [f"map{i}" for i in range(4)]
-    sets = marked.where("n > 0").select(
-        "words", "n", place.alias("place"), F.slice(by_rarity(F.col("each"), levels), F.lit(1), kept).alias("rarest"),
-        *[bitmap(F.col("each"), i).alias(m) for i, m in enumerate(maps)])
-    firsts = stored(sets.groupBy("words").agg(
-        F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("n", "rarest", *maps)]), "line-firsts")
+    firsts = stored(marked.where("n > 0").groupBy("words").agg(
+        F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "odd", "rarest")]), "line-firsts")
 
     # Sets that can only match equal sets have been settled by grouping.
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     long = firsts.where(F.col("n") >= shortest)
-    heads = long.select("words", "n", "first", *maps, F.posexplode("rarest").alias("at", "word"))
+    heads = long.select("words", "n", "first", "odd", F.posexplode("rarest").alias("at", "word"))
     # A word of one line alone leads to no other line.
     heads = heads.where(F.shiftright("word", 56) > 0)
     common = stored(heads.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
 
     def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
         """Pairs that share a word and may be similar enough, the earlier line first."""
-        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", *maps)])
+        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", "odd")])
                 for df, s in ((early, "a"), (late, "b")))
-        shared = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (1 + similarity) - 1e-9)
-        # Each bit that only one line has stands for at least one word that the other lacks.
-        lacks = lambda x, y: sum(F.bit_count(F.col(f"{m}_{x}").bitwiseAND(F.bitwise_not(f"{m}_{y}"))) for m in maps)
+        total = F.col("n_a") + F.col("n_b")
+        shared = F.ceil(total * similarity / (1 + similarity) - 1e-9)
         return a.join(b, "word").where(
             (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
-            & (F.col("n_a") - lacks("a", "b") >= shared) & (F.col("n_b") - lacks("b", "a") >= shared)
+            & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= total - 2 * shared)
             & (F.col("first_a") < F.col("first_b"))
-        ).select(F.col("words_a").alias("early"), F.col("words_b").alias("late"))
+        ).select(F.struct(F.col("words_a").alias("words"), F.col("first_a").alias("first")).alias("early"),
+                 F.struct(F.col("words_b").alias("words"), F.col("first_b").alias("first")).alias("late"))
 
     def matched(found: DataFrame) -> DataFrame:
         """The words of later lines that are similar enough to their partner."""
         pairs = stored(found.distinct(), "line-pairs")
-        asked = pairs.select(F.explode(F.array("early", "late")).alias("words")).distinct()
+        asked = pairs.select(F.explode(F.array("early", "late")).alias("asked")).distinct().select(
+            F.col("asked.words").alias("words"), F.col("asked.first.doc_id").alias("id"), F.col("asked.first.line_no").alias("at"))
         if pairs.count() <= SMALL // 2:
             asked = F.broadcast(asked)
-        known = stored(marked.select("words", "each").join(asked, "words", "left_semi").dropDuplicates(["words"]), "line-words")
+        # Rows that share a doc_id have several lines in one place, so the words must agree as well.
+        lines = split_lines(docs).join(asked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("line_no") == F.col("at")))
+        known = stored(lines.select("words", line_words(F.col("line")).alias("each")).where(
+            F.xxhash64("each") == F.col("words")).dropDuplicates(["words"]), "line-words")
         own = lambda side: known.select(F.col("words").alias(side), F.col("each").alias(f"{side}_each"))
         both = F.size(F.array_intersect("early_each", "late_each"))
-        return pairs.join(own("early"), "early").join(own("late"), "late").where(
+        return pairs.select(F.col("early.words").alias("early"), F.col("late.words").alias("late")).join(
+            own("early"), "early").join(own("late"), "late").where(
             both >= similarity * (F.size("early_each") + F.size("late_each") - both) - 1e-9).select(F.col("late").alias("words")).distinct()
 
     # One match is enough to remove a line.  Where very many lines share a word, a few early ones settle most of
     # the near copies; only the others are compared with all lines that have the word.
     crowded, rest = (heads.join(common, "word", how) for how in ("left_semi", "left_anti"))
     few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
-        F.min(F.struct("first", "words", "n", "at", *maps)).alias("one")).select("word", "one.*")
+        F.min(F.struct("first", "words", "n", "at", "odd")).alias("one")).select("word", "one.*")
     soon = stored(matched(candidates(few, crowded)), "line-matches")
     open_pairs = candidates(rest, rest).unionByName(candidates(crowded, crowded.join(soon, "words", "left_anti")))
-    late = soon.unionByName(matched(open_pairs.join(soon.withColumnRenamed("words", "late"), "late", "left_anti")))
+    late = soon.unionByName(matched(open_pairs.join(soon, F.col("late.words") == soon["words"], "left_anti")))
     repeated = firsts.join(late.withColumn("late", F.lit(True)), "words", "left").select("words", "first", "late")
-    judged = marked.drop("each").join(repeated, "words", "left").withColumn(
+    judged = marked.drop("odd", "rarest").join(repeated, "words", "left").withColumn(
         "gone", F.coalesce(F.col("late") | (place != F.col("first")), F.lit(False)) & (F.col("n") > 0))
     return judged.groupBy("doc_id").agg(
         F.count("*").alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("gone"), F.col("line_no")))).alias("removed_lines"))
