@@ -23,7 +23,7 @@ GROUP_BITS = 18
 #: Rows up to which the lines to compare are sent to all tasks instead of being shuffled.
 SMALL = 1_000_000
 #: Lines that share a rare word are all compared with each other up to this number.
-COMMON = 1000
+COMMON = 200
 #: Early lines for each word above that number with which the others are compared first.
 EARLY = 8
 
@@ -97,7 +97,9 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     heads = long.select("words", "n", "first", "odd", F.posexplode("rarest").alias("at", "word"))
     # A word of one line alone leads to no other line.
     heads = heads.where(F.shiftright("word", 56) > 0)
-    common = stored(heads.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
+    # The level of a word tells how often it occurs at most, so only the words above some level need counting.
+    frequent = heads.where(F.shiftright("word", 56) >= min(127, math.floor(4 * math.log2(COMMON))))
+    common = stored(frequent.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
 
     def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
         """Pairs that share a word and may be similar enough, the earlier line first."""
@@ -107,7 +109,8 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         shared = F.ceil(total * similarity / (1 + similarity) - 1e-9)
         return a.join(b, "word").where(
             (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-            & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
+            # All shared words stand at or after the first one, in both lines; other shared words need not lead here.
+            & (F.col("n_a") - F.col("at_a") >= shared) & (F.col("n_b") - F.col("at_b") >= shared)
             & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= total - 2 * shared)
             & (F.col("first_a") < F.col("first_b"))
         ).select(F.struct(F.col("words_a").alias("words"), F.col("first_a").alias("first")).alias("early"),
