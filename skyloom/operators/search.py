@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.chunks import chunk_columns, reduce_ra
@@ -120,21 +120,44 @@ def object_measurement_join(objects: DataFrame, children: DataFrame, fk: str = "
     return director_join(kids, obj, fk, "_obj", "inner", **kw)
 
 
-def neighbor_join_stored(objects: DataFrame, overlap: DataFrame, radius: float,
-                         overlap_radius: float = DEFAULT_LAYOUT.overlap, key: str = "deepSourceId") -> DataFrame:
+def _cubes(ra: str, decl: str, side: float, reach: float) -> Column:
+    """Ids of the cubes of `side` that a position on the unit sphere lies in or within `reach` of."""
+    r, d = F.radians(ra), F.radians(decl)
+    along = [F.sequence(*[F.floor((v + F.lit(2.0 + off)) / F.lit(side)).cast("long") for off in (-reach, reach)])
+             for v in (F.cos(d) * F.cos(r), F.cos(d) * F.sin(r), F.sin(d))]
+    return F.flatten(F.transform(along[0], lambda x: F.flatten(F.transform(along[1], lambda y: F.transform(
+        along[2], lambda z: F.shiftleft(x, 42) + F.shiftleft(y, 21) + z)))))
+
+
+def neighbor_join_stored(objects: DataFrame, overlap: DataFrame, radius: float, overlap_radius: float = DEFAULT_LAYOUT.overlap,
+                         key: str = "deepSourceId", crowded: int = 2000, hot_rows: int = 50_000) -> DataFrame:
     """Neighbour pairs over a stored chunked catalog: each sub-chunk's objects joined with the
     objects and margin rows stored for that sub-chunk.
 
     Both inputs carry (key, ra, decl, chunkId, subChunkId); the margin store holds, per
     sub-chunk, copies of the objects within the overlap radius of it, so a pair is found
     once, in the home sub-chunk of its smaller-id member, without reading other chunks.
+    Sub-chunks of more than `crowded` objects are cut into cubes a few radii wide, each with its own margin.
+    A cube that still holds more than `hot_rows` objects deals them over several tasks.
     """
     if radius > overlap_radius:
         raise ValueError(f"radius {radius} exceeds the overlap radius {overlap_radius}")
-    cols = [key, "ra", "decl", "chunkId", "subChunkId"]
-    left = objects.select(*cols).toDF("left_id", "lra", "ldecl", "chunkId", "subChunkId")
-    right = objects.select(*cols).unionByName(overlap.select(*cols)) \
-        .toDF("right_id", "rra", "rdecl", "chunkId", "subChunkId")
-    pairs = left.join(right, ["chunkId", "subChunkId"]).where(F.col("left_id") < F.col("right_id"))
-    dist = haversine_deg("lra", "ldecl", "rra", "rdecl")
-    return pairs.select("left_id", "right_id", dist.alias("distance"), "chunkId", "subChunkId").where(F.col("distance") <= F.lit(radius))
+    cols, home = [key, "ra", "decl", "chunkId", "subChunkId"], ["chunkId", "subChunkId"]
+    # One row for each crowded sub-chunk; the layout bounds their number.
+    dense = F.broadcast(objects.groupBy(*home).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > crowded))
+    chord = 2 * math.sin(math.radians(radius) / 2)
+    side = max(4 * chord, 2.0 ** -19)
+
+    def placed(rows: DataFrame, side_name: str, reach: float) -> DataFrame:
+        cube = F.explode(F.when(F.col("_n").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(_cubes("ra", "decl", side, reach)))
+        return rows.select(*cols).join(dense, home, "left").select(*cols, cube.alias("cube")).select(
+            F.col(key).alias(f"{side_name}_id"), F.col("ra").alias(f"{side_name}_ra"), F.col("decl").alias(f"{side_name}_decl"),
+            F.struct(*home, "cube").alias("place"))
+
+    left = placed(objects, "left", 0.0)
+    right = placed(objects.select(*cols).unionByName(overlap.select(*cols)), "right", chord * (1 + 1e-9) + 1e-12)
+    spread = spread_hot_keys(left, right, "place", hot_rows, 16)
+    pairs = spread[0].join(spread[1], ["place", "_salt"]) if spread else left.join(right, "place")
+    dist = haversine_deg("left_ra", "left_decl", "right_ra", "right_decl")
+    return pairs.where(F.col("left_id") < F.col("right_id")).select(
+        "left_id", "right_id", dist.alias("distance"), "place.chunkId", "place.subChunkId").where(F.col("distance") <= F.lit(radius))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from skyloom.plans import checks, chunks, extracts, measurements, selection
+from skyloom.plans import checks, chunks, extracts, measurements, selection, stored
 from tests.helpers import assert_same
 
 CASES = [
@@ -44,6 +44,8 @@ CASES = [
     (measurements.recover_zero_points, measurements.RECOVER_ZERO_POINTS_SQL),
     (measurements.reconcile_measurements, measurements.RECONCILE_MEASUREMENTS_SQL),
     (extracts.dump_test_subset, extracts.DUMP_TEST_SUBSET_SQL),
+    (stored.coverage_map, stored.COVERAGE_MAP_SQL),
+    (stored.source_completeness, stored.SOURCE_COMPLETENESS_SQL),
 ]
 
 
