@@ -257,3 +257,15 @@ def test_no_documents_give_no_quality_scores(spark, docs):
 def test_a_column_named_like_the_join_key_is_kept(docs):
     kept = line_dedup.drop_repeated_lines(docs.withColumn("gone_id", F.lit("own")))
     assert kept.columns == [*docs.columns, "gone_id"] and kept.where("gone_id = 'own'").count() == docs.count()
+
+
+@pytest.mark.parametrize("name, label", [
+    ("Attribution", "cc-by"), ("Attribution-ShareAlike", "cc-by-sa"), ("Attribution-NonCommercial", "cc-by-nc"),
+    ("Attribution-NoDerivatives", "cc-by-nd"), ("Attribution-NonCommercial-ShareAlike", "cc-by-nc-sa"),
+    ("Attribution-NonCommercial-NoDerivatives", "cc-by-nc-nd")])
+def test_each_creative_commons_license_has_its_own_label(name, label):
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, licenses.PHRASES, 4, 8, 0.8)
+    for article in ("a", "the"):
+        text = f"Some words. This work is licensed under {article} Creative Commons {name} 4.0 International License. More words."
+        assert scanner.scan(text)["labels"] == label
+    assert scanner.scan(f"Licensed under CC {label[3:].upper()} 4.0.")["labels"] == label
