@@ -9,16 +9,24 @@ from skyloom.session import new_location
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Lets Spark delete the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes `df` to a new folder of the cluster's shared storage and reads it back.
 
-    Later steps start from these files, so a lost executor costs only the running tasks.
+    Later steps start from these files, so a lost executor costs only the running tasks.  What was shuffled
+    on the way is no longer needed then, and Spark frees it.
     """
     spark = df.sparkSession
     path = new_location(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

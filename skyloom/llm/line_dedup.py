@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from skyloom.llm.common import WORD, documents, free_names, own_columns, stored
 
-#: Word counts are kept for 2^18 groups of words; they only order words, so groups need not be pure.
-GROUP_BITS = 18
+#: Word counts are kept for 2^16 groups of words; they only order words, so groups need not be pure.
+GROUP_BITS = 16
 #: Rows up to which the lines to compare are sent to all tasks instead of being shuffled.
 SMALL = 1_000_000
 #: Lines that share a rare word are all compared with each other up to this number.
 COMMON = 200
 #: Early lines for each word above that number with which the others are compared first.
 EARLY = 8
+#: One line in so many is looked at to find these words.
+PART = 16
 
 
 def line_words(line: Column) -> Column:
@@ -66,6 +68,12 @@ def parity(words: Column) -> Column:
         F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63).cast("long")).cast("int"))))
 
 
+def parities(words: Column) -> Column:
+    """The `parity` of each of 8 classes of words."""
+    return F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: parity(
+        F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(7).cast("long")) == i)))
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) of every line; a null text has one empty line."""
     return docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
@@ -94,53 +102,72 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Sets that can only match equal sets have been settled by grouping.
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     long = firsts.where(F.col("n") >= shortest)
-    heads = long.select("words", "n", "first", "odd", F.posexplode("rarest").alias("at", "word"))
-    # A word of one line alone leads to no other line.
-    heads = heads.where(F.shiftright("word", 56) > 0)
-    # The level of a word tells how often it occurs at most, so only the words above some level need counting.
-    frequent = heads.where(F.shiftright("word", 56) >= min(127, math.floor(4 * math.log2(COMMON))))
-    common = stored(frequent.groupBy("word").count().where(F.col("count") > COMMON).select("word"), "common-words")
-
-    def candidates(early: DataFrame, late: DataFrame) -> DataFrame:
-        """Pairs that share a word and may be similar enough, the earlier line first."""
-        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "n", "first", "at", "odd")])
-                for df, s in ((early, "a"), (late, "b")))
+
+    def heads(lines: DataFrame, *more: str) -> DataFrame:
+        """A row for each of the rarest words of `lines`; a word of one line alone leads to no other line."""
+        return lines.select("words", "n", "odd", *more, F.posexplode("rarest").alias("at", "word")).where(F.shiftright("word", 56) > 0)
+
+    # Part of the lines tells which words very many lines share.  A word that this misses costs time, but no match.
+    part = heads(long.where(F.pmod("words", F.lit(PART)) == 0)).groupBy("word").count()
+    common = stored(part.where(F.col("count") * PART > COMMON).select("word"), "common-words")
+
+    def candidates(one: DataFrame, other: DataFrame, order: str) -> DataFrame:
+        """(a, b) of lines that share a word and may be similar enough, a's `order` below b's."""
+        fields = dict.fromkeys(["words", "n", "at", "odd", order])
+        a, b = (df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in fields]) for df, s in ((one, "a"), (other, "b")))
         total = F.col("n_a") + F.col("n_b")
         shared = F.ceil(total * similarity / (1 + similarity) - 1e-9)
         return a.join(b, "word").where(
-            (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+            (F.col(f"{order}_a") < F.col(f"{order}_b"))
+            & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             # All shared words stand at or after the first one, in both lines; other shared words need not lead here.
             & (F.col("n_a") - F.col("at_a") >= shared) & (F.col("n_b") - F.col("at_b") >= shared)
             & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= total - 2 * shared)
-            & (F.col("first_a") < F.col("first_b"))
-        ).select(F.struct(F.col("words_a").alias("words"), F.col("first_a").alias("first")).alias("early"),
-                 F.struct(F.col("words_b").alias("words"), F.col("first_b").alias("first")).alias("late"))
+        ).select(F.col("words_a").alias("a"), F.col("words_b").alias("b"))
 
     def matched(found: DataFrame) -> DataFrame:
-        """The words of later lines that are similar enough to their partner."""
+        """The words of lines that are similar enough to an earlier partner."""
         pairs = stored(found.distinct(), "line-pairs")
-        asked = pairs.select(F.explode(F.array("early", "late")).alias("asked")).distinct().select(
-            F.col("asked.words").alias("words"), F.col("asked.first.doc_id").alias("id"), F.col("asked.first.line_no").alias("at"))
-        if pairs.count() <= SMALL // 2:
+        asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(firsts, "words").select(
+            F.col("words").alias("asked"), "first", F.col("first.doc_id").alias("id"), F.col("first.line_no").alias("at")), "asked-lines")
+        if asked.count() <= SMALL:
             asked = F.broadcast(asked)
         # Rows that share a doc_id have several lines in one place, so the words must agree as well.
         lines = split_lines(docs).join(asked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("line_no") == F.col("at")))
-        known = stored(lines.select("words", line_words(F.col("line")).alias("each")).where(
-            F.xxhash64("each") == F.col("words")).dropDuplicates(["words"]), "line-words")
-        own = lambda side: known.select(F.col("words").alias(side), F.col("each").alias(f"{side}_each"))
-        both = F.size(F.array_intersect("early_each", "late_each"))
-        return pairs.select(F.col("early.words").alias("early"), F.col("late.words").alias("late")).join(
-            own("early"), "early").join(own("late"), "late").where(
-            both >= similarity * (F.size("early_each") + F.size("late_each") - both) - 1e-9).select(F.col("late").alias("words")).distinct()
+        known = stored(lines.select("asked", "first", with_words(F.col("line"), lambda w: F.struct(
+            F.xxhash64(w).alias("words"), w.alias("each")))).where("words = asked").drop("words").dropDuplicates(["asked"]), "line-words")
+        # Long lines need more bits than the index has.  The pairs that remain are few and mostly alike.
+        bits = known.select("asked", "first", F.size("each").alias("n"), parities(F.col("each")).alias("bits"))
+        if known.count() <= SMALL // 2:
+            bits = F.broadcast(bits)
+        side = lambda s: bits.select(F.col("asked").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("first", "n", "bits")])
+        total = F.col("a_n") + F.col("b_n")
+        least = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+        near = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(
+            least <= total - 2 * F.ceil(total * similarity / (1 + similarity) - 1e-9)).select(
+            F.when(F.col("a_first") < F.col("b_first"), F.struct(F.col("a").alias("early"), F.col("b").alias("late"))).otherwise(
+                F.struct(F.col("b").alias("early"), F.col("a").alias("late"))).alias("pair"), least.alias("least")).select("pair.*", "least"), "near-pairs")
+
+        def alike(some: DataFrame) -> DataFrame:
+            own = lambda s: known.select(F.col("asked").alias(s), F.col("each").alias(f"{s}_each"))
+            both = F.size(F.array_intersect("early_each", "late_each"))
+            return some.join(own("early"), "early").join(own("late"), "late").where(
+                both >= similarity * (F.size("early_each") + F.size("late_each") - both) - 1e-9).select(F.col("late").alias("words")).distinct()
+
+        # The likeliest partner of a line settles most lines; all partners of the others are compared.
+        likely = near.groupBy("late").agg(F.min(F.struct("least", "early")).alias("one")).select("late", "one.early")
+        done = stored(alike(likely), "line-matches")
+        return done.unionByName(alike(near.select("early", "late").join(done, F.col("late") == F.col("words"), "left_anti")))
 
     # One match is enough to remove a line.  Where very many lines share a word, a few early ones settle most of
     # the near copies; only the others are compared with all lines that have the word.
-    crowded, rest = (heads.join(common, "word", how) for how in ("left_semi", "left_anti"))
+    crowded = heads(long, "first").join(common, "word", "left_semi")
     few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
         F.min(F.struct("first", "words", "n", "at", "odd")).alias("one")).select("word", "one.*")
-    soon = stored(matched(candidates(few, crowded)), "line-matches")
-    open_pairs = candidates(rest, rest).unionByName(candidates(crowded, crowded.join(soon, "words", "left_anti")))
-    late = soon.unionByName(matched(open_pairs.join(soon, F.col("late.words") == soon["words"], "left_anti")))
+    soon = stored(matched(candidates(few, crowded, "first")), "line-matches")
+    rest = heads(long).join(common, "word", "left_anti")
+    late = soon.unionByName(matched(candidates(rest, rest, "words").unionByName(
+        candidates(crowded, crowded.join(soon, "words", "left_anti"), "first")))).distinct()
     repeated = firsts.join(late.withColumn("late", F.lit(True)), "words", "left").select("words", "first", "late")
     judged = marked.drop("odd", "rarest").join(repeated, "words", "left").withColumn(
         "gone", F.coalesce(F.col("late") | (place != F.col("first")), F.lit(False)) & (F.col("n") > 0))
