@@ -143,10 +143,12 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         side = lambda s: bits.select(F.col("asked").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("first", "n", "bits")])
         total = F.col("a_n") + F.col("b_n")
         least = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        near = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(
-            least <= total - 2 * F.ceil(total * similarity / (1 + similarity) - 1e-9)).select(
-            F.when(F.col("a_first") < F.col("b_first"), F.struct(F.col("a").alias("early"), F.col("b").alias("late"))).otherwise(
-                F.struct(F.col("b").alias("early"), F.col("a").alias("late"))).alias("pair"), least.alias("least")).select("pair.*", "least"), "near-pairs")
+        pair = lambda early, late: F.struct(F.col(early).alias("early"), F.col(late).alias("late"))
+        near = stored(
+            pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(least <= total - 2 * F.ceil(total * similarity / (1 + similarity) - 1e-9))
+            .select(F.when(F.col("a_first") < F.col("b_first"), pair("a", "b")).otherwise(pair("b", "a")).alias("pair"), least.alias("least"))
+            .select("pair.*", "least"), "near-pairs")
 
         def alike(some: DataFrame) -> DataFrame:
             own = lambda s: known.select(F.col("asked").alias(s), F.col("each").alias(f"{s}_each"))
