@@ -2,13 +2,15 @@
 
 Two lines match if they share enough of their words (Jaccard similarity).  With the words of each line in
 one order, rare ones first, two matching lines must share a word among their first few.  So only those
-words are joined on.  How many words lines have, and where in them the shared word stands, rule out
-most pairs before the words themselves are compared, and so does a 64-bit sketch of each set.  Lines with
-equal words are settled by grouping.
+words are joined on.  Where very many lines share one, it is joined on together with the next word that both
+lines have.  How many words lines have, and where in them the shared word stands, rule out most pairs before
+the words themselves are compared, and so does a 64-bit sketch of each set.  Lines with equal words are
+settled by grouping.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Callable
@@ -18,16 +20,18 @@ from pyspark.sql import functions as F
 
 from skyloom.llm.common import WORD, documents, free_names, own_columns, stored
 
-#: Word counts are kept for 2^16 groups of words; they only order words, so groups need not be pure.
-GROUP_BITS = 16
+#: Word counts are kept for 2^20 groups of words; they only order words, so groups need not be pure.
+GROUP_BITS = 20
 #: Rows up to which the lines to compare are sent to all tasks instead of being shuffled.
 SMALL = 1_000_000
-#: Lines that share a rare word are all compared with each other up to this number.
+#: Lines that share a rare word, or two words, are all compared with each other up to this number.
 COMMON = 200
-#: Early lines for each word above that number with which the others are compared first.
+#: Early lines for each two words above that number with which the others are compared first.
 EARLY = 8
 #: One line in so many is looked at to find these words.
 PART = 16
+#: The index of words is joined in so many passes, so that only a part of it is on disk at a time.
+PASSES = 2
 
 
 def line_words(line: Column) -> Column:
@@ -88,13 +92,13 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     place = F.struct("doc_id", "line_no")
     each = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    counts = docs.select(each.alias("w")).groupBy(_group(F.xxhash64("w")).alias("g")).count().collect()
-    levels = F.lit(rarity_levels({r.g: r["count"] for r in counts}))
+    counts = docs.select(each.alias("w")).groupBy(_group(F.xxhash64("w")).alias("g")).count().toArrow()
+    levels = F.lit(rarity_levels(dict(zip(*(c.to_pylist() for c in counts.columns)))))
     kept = lambda w: F.size(w) - F.ceil(F.lit(similarity) * F.size(w) - 1e-9).cast("int") + 1
     marked = stored(
         split_lines(docs).select("doc_id", "line_no", with_words(F.col("line"), lambda w: F.struct(
             F.size(w).alias("n"), F.xxhash64(w).alias("words"), parity(w).alias("odd"),
-            F.slice(by_rarity(w, levels), F.lit(1), kept(w)).alias("rarest")))),
+            F.slice(by_rarity(w, levels), F.lit(1), kept(w) + 1).alias("rarest")))),
         "line-sets")
     firsts = stored(marked.where("n > 0").groupBy("words").agg(
         F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("n", "odd", "rarest")]), "line-firsts")
@@ -103,13 +107,31 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     shortest = next(n for n in itertools.count(1) if n >= similarity * (n + 1) - 1e-9)
     long = firsts.where(F.col("n") >= shortest)
 
+    must_share = lambda n: F.ceil(F.lit(similarity) * n - 1e-9).cast("int")
+
     def heads(lines: DataFrame, *more: str) -> DataFrame:
-        """A row for each of the rarest words of `lines`; a word of one line alone leads to no other line."""
-        return lines.select("words", "n", "odd", *more, F.posexplode("rarest").alias("at", "word")).where(F.shiftright("word", 56) > 0)
+        """A row for each word that may be the first one shared; a word of one line alone leads to no other line."""
+        return lines.select("words", "n", "odd", *more, F.posexplode("rarest").alias("at", "word")).where(
+            (F.shiftright("word", 56) > 0) & (F.col("at") <= F.col("n") - must_share(F.col("n"))))
+
+    def common(some: DataFrame, name: str) -> DataFrame:
+        """Values of `word` that very many lines have, told from `some`, a part of the lines.
+
+        A word that this misses costs time, but no match.
+        """
+        return stored(some.groupBy("word").count().where(F.col("count") * PART > COMMON).select("word"), name)
+
+    part = long.where(F.pmod("words", F.lit(PART)) == 0)
+    many = common(heads(part), "common-words")
+
+    def doubles(lines: DataFrame, *more: str) -> DataFrame:
+        """`heads` of common words, each with every word that may be the second one shared, as one hash."""
+        both = F.transform(F.slice("rarest", F.col("at") + 2, F.size("rarest")), lambda w: F.xxhash64("word", w))
+        # Very short lines may share only one word.
+        each = F.when(must_share(F.col("n")) < 2, F.concat(both, F.array("word"))).otherwise(both)
+        return heads(lines, "rarest", *more).join(many, "word", "left_semi").select("words", "n", "odd", "at", *more, F.explode(each).alias("word"))
 
-    # Part of the lines tells which words very many lines share.  A word that this misses costs time, but no match.
-    part = heads(long.where(F.pmod("words", F.lit(PART)) == 0)).groupBy("word").count()
-    common = stored(part.where(F.col("count") * PART > COMMON).select("word"), "common-words")
+    crowds = common(doubles(part), "common-pairs")
 
     def candidates(one: DataFrame, other: DataFrame, order: str) -> DataFrame:
         """(a, b) of lines that share a word and may be similar enough, a's `order` below b's."""
@@ -125,9 +147,9 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             & (F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= total - 2 * shared)
         ).select(F.col("words_a").alias("a"), F.col("words_b").alias("b"))
 
-    def matched(found: DataFrame) -> DataFrame:
+    def matched(*found: DataFrame) -> DataFrame:
         """The words of lines that are similar enough to an earlier partner."""
-        pairs = stored(found.distinct(), "line-pairs")
+        pairs = functools.reduce(DataFrame.unionByName, [stored(f.distinct(), "line-pairs") for f in found])
         asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(firsts, "words").select(
             F.col("words").alias("asked"), "first", F.col("first.doc_id").alias("id"), F.col("first.line_no").alias("at")), "asked-lines")
         if asked.count() <= SMALL:
@@ -161,15 +183,19 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         done = stored(alike(likely), "line-matches")
         return done.unionByName(alike(near.select("early", "late").join(done, F.col("late") == F.col("words"), "left_anti")))
 
-    # One match is enough to remove a line.  Where very many lines share a word, a few early ones settle most of
-    # the near copies; only the others are compared with all lines that have the word.
-    crowded = heads(long, "first").join(common, "word", "left_semi")
+    # One match is enough to remove a line.  Where very many lines share two words, a few early ones settle most of
+    # the near copies; only the others are compared with all lines that have both.
+    crowded = stored(doubles(long, "first").join(crowds, "word", "left_semi"), "crowded-lines")
     few = crowded.groupBy("word", F.pmod("words", F.lit(EARLY)).alias("class")).agg(
         F.min(F.struct("first", "words", "n", "at", "odd")).alias("one")).select("word", "one.*")
     soon = stored(matched(candidates(few, crowded, "first")), "line-matches")
-    rest = heads(long).join(common, "word", "left_anti")
-    late = soon.unionByName(matched(candidates(rest, rest, "words").unionByName(
-        candidates(crowded, crowded.join(soon, "words", "left_anti"), "first")))).distinct()
+    # Both sides of a pass are the same rows, which are shuffled once.
+    rest = lambda i: [rows.where(F.pmod("word", F.lit(PASSES)) == i).join(others, "word", "left_anti")
+                      for rows, others in ((heads(long), many), (doubles(long), crowds))]
+    passes = [functools.reduce(DataFrame.unionByName, rest(i)).repartition("word") for i in range(PASSES)]
+    late = soon.unionByName(matched(
+        *[candidates(one, one, "words") for one in passes],
+        candidates(crowded, crowded.join(soon, "words", "left_anti"), "first"))).distinct()
     repeated = firsts.join(late.withColumn("late", F.lit(True)), "words", "left").select("words", "first", "late")
     judged = marked.drop("odd", "rarest").join(repeated, "words", "left").withColumn(
         "gone", F.coalesce(F.col("late") | (place != F.col("first")), F.lit(False)) & (F.col("n") > 0))

@@ -97,6 +97,21 @@ def test_repeated_lines_equal_all_pairs(docs, monkeypatch, common):
     assert got == want
 
 
+def test_different_lines_with_a_common_word_are_no_crowd(spark, monkeypatch):
+    pick = random.Random(1)
+    lines = [" ".join(["shared"] * (i < 250) + pick.sample([f"w{k}" for k in range(50)], 7)) for i in range(3200)]
+    rows, plain = {}, line_dedup.stored
+
+    def counted(df, name):
+        rows[name] = (kept := plain(df, name)).count()
+        return kept
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    monkeypatch.setattr(line_dedup, "PART", 1)
+    line_dedup.find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert rows["common-words"] > 0 and rows["crowded-lines"] == 0
+
+
 def test_quality_measures(docs):
     for r in quality_rules.judge_quality(docs, sample_share=1.0).collect():
         words = (r.text or "").split()
